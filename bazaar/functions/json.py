@@ -63,8 +63,9 @@ def nonempty_string(doc: Column | str, key: str) -> Column:
 
 
 def is_integer(doc: Column | str, key: str) -> Column:
-    k = kind(doc, key)
-    return F.coalesce(k.isin(INTEGER_KINDS) | k.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit(False))
+    """A JSON number with no fractional part (2 and 2.0 alike, as in JavaScript)."""
+    value = F.try_variant_get(_c(doc), f"$.{key}", "decimal(38,10)")
+    return F.coalesce(is_number(doc, key) & (value == F.floor(value)), F.lit(False))
 
 
 def integer(doc: Column | str, key: str) -> Column:
