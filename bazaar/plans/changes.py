@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import changes
-from bazaar.sources.requests import parse_requests
 from bazaar.sources.tables import Shop
 
 
 def _shop(spark: SparkSession, root: str) -> tuple[Shop, DataFrame]:
     shop = Shop(spark, root)
-    return shop, parse_requests(shop.request_log)
+    return shop, shop.requests()
 
 
 def conform_product_inputs_job(spark: SparkSession, root: str) -> DataFrame:

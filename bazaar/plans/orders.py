@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import orders as O
-from bazaar.sources.requests import parse_requests
 from bazaar.sources.tables import Shop
 
 
 def _orders(spark: SparkSession, root: str) -> tuple[Shop, DataFrame, DataFrame]:
     shop = Shop(spark, root)
-    requests = O.order_requests(parse_requests(shop.request_log))
+    requests = O.order_requests(shop.requests())
     return shop, requests, O.order_request_lines(requests)
 
 

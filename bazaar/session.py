@@ -7,6 +7,7 @@ the shared folder that jobs write snapshots, checkpoints and outboxes to.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,17 +47,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory); jobs never fall back to a machine-local folder.
+    checkpoint directory).  Only a single-machine session (master local[...])
+    without one gets a fresh folder of its own; on a cluster a missing
+    setting is an error, never a machine-local fallback.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="run-")
+        if not root:
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from bazaar.session import apply_settings
+
 ID = T.StringType()
 TEXT = T.StringType()
 TS = T.TimestampType()
@@ -167,6 +169,7 @@ class Shop:
     ONCE_KEYS = {"order_items": "id", "product_views": "id", "request_log": "seq"}
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_settings(spark)
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
@@ -181,6 +184,17 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def requests(self) -> DataFrame:
+        """The request log parsed once (see ``parse_requests``) and
+        checkpointed, so the jobs that read it share one typed copy and
+        their plans stay short."""
+        from bazaar.session import checkpoint_root
+        from bazaar.sources.requests import parse_requests
+        if "_requests" not in self._cache:
+            checkpoint_root(self.spark)
+            self._cache["_requests"] = parse_requests(self.request_log).checkpoint()
+        return self._cache["_requests"]
+
     def once(self, name: str) -> DataFrame:
         """The table with redelivered copies (same key) collapsed to one row."""
         key = self.ONCE_KEYS.get(name, "id")
