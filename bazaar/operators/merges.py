@@ -54,7 +54,7 @@ def subscribe_newsletter(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     reqs = (route_requests(parsed, "POST", "/extras/newsletter")
             .withColumn("email", F.when(_is_object(), J.string("doc", "email")))
-            .withColumn("_ok", _is_object() & (F.length("email") > 0)))
+            .withColumn("_ok", _is_object() & F.coalesce(F.length("email") > 0, F.lit(False))))
     first = _first_per_key(reqs, "email", F.col("_ok"))
     out = reqs.join(first, "email", "left")
     outcome = (F.when(~_is_object(), MALFORMED)
@@ -466,7 +466,7 @@ def merge_addresses(parsed: DataFrame, addresses: DataFrame, orders: DataFrame
     required = ["name", "phone", "address", "city", "state", "pincode"]
     post_ok = _is_object()
     for c in required:
-        post_ok = post_ok & (F.length(s[c]) > 0)
+        post_ok = post_ok & F.coalesce(F.length(s[c]) > 0, F.lit(False))
     posts = posts.withColumn("outcome", F.when(~_is_object(), MALFORMED)
                              .when(~post_ok, "MISSING_FIELDS").otherwise("CREATED"))
     created = posts.filter(F.col("outcome") == "CREATED").select(

@@ -351,7 +351,7 @@ def insert_products(root):
     return out
 
 
-def replace_products(root):
+def replace_products(root, changes=None):
     cats = {c["id"] for c in rows(root, "categories")}
     prods = {p["id"]: dict(p, last_seq=None) for p in rows(root, "products")}
     for r in of(requests(root), "PUT", "/products/products/:a"):
@@ -367,6 +367,8 @@ def replace_products(root):
         if c["category_id"] not in cats:
             continue
         p = prods[pid]
+        if changes is not None:
+            changes.append((r["seq"], pid, p["stock"], c["stock"], c["name"]))
         for k in ("name", "slug", "description", "category_id", "price", "sale_price", "sku", "stock",
                   "weight", "size_or_dimensions", "keywords", "is_bestseller", "is_visible",
                   "stock_status"):
@@ -419,3 +421,207 @@ def blogs(root):
         return all(js_str(d, f) is not None for f in ("title", "slug", "content"))
 
     return slug_table(root, "blogs", "/blogs", fields, ok)
+
+
+def restocks(root):
+    changes = []
+    replace_products(root, changes)
+    return [c for c in changes if c[2] == 0 and c[3] > 0]
+
+
+def restock_alerts(root):
+    first = {}
+    for seq, pid, _, _, name in restocks(root):
+        first.setdefault(pid, (seq, name))
+    users = {u["id"]: u["email"] for u in rows(root, "shop_users")}
+    out = {}
+    for n in rows(root, "product_notifications"):
+        if n["notified"] is False and n["user_id"] in users and n["product_id"] in first:
+            seq, name = first[n["product_id"]]
+            out[n["id"]] = (seq, n["user_id"], users[n["user_id"]], n["product_id"], name,
+                            f"\U0001F525 {name} is back in stock!",
+                            f'Good news! The product "{name}" is available again. Grab it before it\'s gone!')
+    return out
+
+
+def addresses(root):
+    state = {a["id"]: dict(a) for a in rows(root, "shop_addresses")}
+    used = {o["address_id"] for o in rows(root, "shop_orders")}
+    n = 0
+    for r in requests(root):
+        user = r["user_id"]
+        if r["route"] == "/profile/addresses" and r["method"] == "POST":
+            d = r.doc
+            if user is None or r["bad_body"] or not all(
+                    js_str(d, k) for k in ("name", "phone", "address", "city", "state", "pincode")):
+                continue
+            if d.get("is_default") is True:
+                for a in state.values():
+                    if a["user_id"] == user:
+                        a["is_default"] = False
+            n += 1
+            state[f"new{n}"] = dict(user_id=user, name=d["name"], phone=d["phone"],
+                                    address_line1=d["address"],
+                                    address_line2=js_str(d, "address_line2") or None,
+                                    city=d["city"], pincode=d["pincode"],
+                                    is_default=d.get("is_default") is True)
+        elif r["route"] == "/profile/addresses/:a" and r["method"] in ("PUT", "DELETE"):
+            a = state.get(r["a"])
+            if r["bad_body"] or a is None or a["user_id"] != user:
+                continue
+            if r["method"] == "DELETE":
+                if r["a"] not in used:
+                    del state[r["a"]]
+                continue
+            d = r.doc
+            for k in ("name", "phone", "address_line1", "address_line2", "city", "pincode"):
+                v = js_str(d, k)
+                if k == "address_line1" and v is None:
+                    v = js_str(d, "address")
+                if v is not None:
+                    a[k] = v
+            if isinstance(d.get("is_default"), bool):
+                if d["is_default"]:
+                    for other in state.values():
+                        if other["user_id"] == user:
+                            other["is_default"] = False
+                a["is_default"] = d["is_default"]
+    return state
+
+
+def images(root):
+    products = {p["id"] for p in rows(root, "products")}
+    state = {i["id"]: dict(i) for i in rows(root, "product_images")}
+    n = 0
+    for r in requests(root):
+        if r["bad_body"]:
+            continue
+        d = r.doc or {}
+        url = js_str(d, "image_url")
+        order = js_int(d.get("sort_order"))
+        if r["method"] == "POST" and r["route"] == "/products/images/:a":
+            if r["a"] in products and url:
+                n += 1
+                state[f"new{n}"] = dict(product_id=r["a"], image_url=url,
+                                        alt_text=js_str(d, "alt_text"),
+                                        sort_order=order if order is not None else 0)
+        elif r["route"] == "/products/images/:a/:b" and r["method"] in ("PUT", "DELETE"):
+            cur = state.get(r["b"])
+            if cur is None or cur["product_id"] != r["a"]:
+                continue
+            if r["method"] == "DELETE":
+                del state[r["b"]]
+            elif url:
+                cur.update(image_url=url, alt_text=js_str(d, "alt_text"),
+                           sort_order=order if order is not None else 0)
+    return state
+
+
+def newsletter(root):
+    seen, out = set(), {}
+    for r in of(requests(root), "POST", "/extras/newsletter"):
+        if r["bad_body"]:
+            out[r["seq"]] = (None, "MALFORMED")
+            continue
+        email = js_str(r.doc, "email")
+        if not email:
+            out[r["seq"]] = (email, "EMAIL_REQUIRED")
+        elif email in seen:
+            out[r["seq"]] = (email, "ALREADY_SUBSCRIBED")
+        else:
+            seen.add(email)
+            out[r["seq"]] = (email, "SUBSCRIBED")
+    return out
+
+
+def import_users(root):
+    taken = {u["email"] for u in rows(root, "shop_users")}
+    out = {}
+    for r in of(requests(root), "POST", "/api/auth/register"):
+        if r["bad_body"]:
+            out[r["seq"]] = (None, "MALFORMED")
+            continue
+        d = r.doc
+        email = js_str(d, "email")
+        if not all(js_str(d, k) for k in ("full_name", "email", "password_hash")):
+            out[r["seq"]] = (email, "MISSING_FIELDS")
+        elif email in taken:
+            out[r["seq"]] = (email, "EMAIL_TAKEN")
+        else:
+            taken.add(email)
+            out[r["seq"]] = (email, "CREATED")
+    return out
+
+
+def subscribe_restock(root):
+    stock = {p["id"]: p["stock"] for p in rows(root, "products")}
+    waiting = {(n["user_id"], n["product_id"]) for n in rows(root, "product_notifications")
+               if n["user_id"] is not None and n["product_id"] is not None}
+    out = {}
+    for r in of(requests(root), "POST", "/products/notify-me"):
+        if r["user_id"] is None:
+            continue
+        if r["bad_body"]:
+            out[r["seq"]] = (None, "MALFORMED")
+            continue
+        pid = js_str(r.doc, "product_id")
+        if not pid:
+            o = "PRODUCT_REQUIRED"
+        elif pid not in stock:
+            o = "PRODUCT_NOT_FOUND"
+        elif stock[pid] > 0:
+            o = "IN_STOCK"
+        elif (r["user_id"], pid) in waiting:
+            o = "ALREADY_SUBSCRIBED"
+        else:
+            waiting.add((r["user_id"], pid))
+            o = "SUBSCRIBED"
+        out[r["seq"]] = (pid, o)
+    return out
+
+
+def order_status(root):
+    orders = {o["id"]: [o["status"], None] for o in rows(root, "shop_orders")}
+    for r in of(requests(root), "PUT", "/store/admin/orders/:a"):
+        if r["bad_body"]:
+            continue
+        status = js_str(r.doc, "status")
+        if status in ORDER_STATUSES and r["a"] in orders:
+            orders[r["a"]] = [status, r["seq"]]
+    return {k: tuple(v) for k, v in orders.items()}
+
+
+def patch_users(root):
+    users = {u["id"]: [u["full_name"], u["phone"], None] for u in rows(root, "shop_users")}
+    for r in of(requests(root), "PUT", "/api/auth/profile"):
+        if r["bad_body"] or r["user_id"] not in users:
+            continue
+        u = users[r["user_id"]]
+        if js_str(r.doc, "full_name"):
+            u[0] = r.doc["full_name"]
+        if js_str(r.doc, "phone"):
+            u[1] = r.doc["phone"]
+        u[2] = r["seq"]
+    return {k: tuple(v) for k, v in users.items()}
+
+
+def delete_products(root):
+    products = {p["id"] for p in rows(root, "products")}
+    ordered = {i["product_id"] for i in rows(root, "order_items")}
+    children = {}
+    for table in ("product_images", "wishlists", "product_views", "product_notifications"):
+        for row in rows(root, table):
+            children.setdefault((table, row["product_id"]), set()).add(row["id"])
+    out = {}
+    for r in of(requests(root), "DELETE", "/products/products/:a"):
+        pid = r["a"]
+        if pid not in products:
+            out[r["seq"]] = (pid, "NOT_FOUND", None, None, None, None)
+        elif pid in ordered:
+            out[r["seq"]] = (pid, "BLOCKED", None, None, None, None)
+        else:
+            products.discard(pid)
+            out[r["seq"]] = (pid, "DELETED") + tuple(
+                len(children.get((t, pid), ())) for t in
+                ("product_images", "wishlists", "product_views", "product_notifications"))
+    return out
