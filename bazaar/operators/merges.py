@@ -477,12 +477,17 @@ def merge_addresses(parsed: DataFrame, addresses: DataFrame, orders: DataFrame
         F.when(F.length(s["country"]) > 0, s["country"]).otherwise(F.lit("India")).alias("country"),
         s["pincode"].alias("pincode"),
         F.coalesce(J.boolean("doc", "is_default") == F.lit(True), F.lit(False)).alias("is_default"))
-    owner = addresses.select(F.col("id").alias("param_a"), F.col("user_id").alias("_owner"))
+    # Addresses made earlier in the same batch can be edited or deleted too.
+    owner = (addresses.select(F.col("id").alias("param_a"), F.col("user_id").alias("_owner"),
+                              F.lit(None).cast("long").alias("_born"))
+             .unionByName(created.select(F.col("id").alias("param_a"), F.col("user_id").alias("_owner"),
+                                         F.col("seq").alias("_born"))))
     in_use = orders.select(F.col("address_id").alias("param_a")).distinct() \
         .withColumn("_used", F.lit(True))
     changes = (puts.withColumn("op", F.lit("update")).unionByName(dels.withColumn("op", F.lit("delete")))
                .join(owner, "param_a", "left").join(in_use, "param_a", "left"))
-    mine = F.col("_owner").isNotNull() & (F.col("_owner") == F.col("user_id"))
+    mine = (F.col("_owner").isNotNull() & (F.col("_owner") == F.col("user_id"))
+            & (F.col("_born").isNull() | (F.col("seq") > F.col("_born"))))
     changes = changes.withColumn(
         "_static", F.when(_bad_body(), MALFORMED)
         .when(~mine, "NOT_FOUND")
