@@ -223,3 +223,13 @@ def restock_demand_job(spark: SparkSession, root: str) -> DataFrame:
     start, end = RESTOCK_DEMAND_WINDOW
     return restock_demand(shop.products, shop.product_notifications, shop.wishlists,
                           _events(shop), start, end)
+
+
+def recommend_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ten recommendations per shop user from views, wishlists and orders,
+    leaving out what the user already ordered."""
+    from bazaar.operators import recommend as rec
+    shop = Shop(spark, root)
+    signals = rec.interactions(_events(shop), shop.wishlists, shop.order_items, shop.shop_orders)
+    return rec.recommend(signals, shop.shop_users, shop.products,
+                         exclude=rec.ordered_pairs(shop.order_items, shop.shop_orders))
