@@ -44,3 +44,34 @@ def sorted_structs(values: Column, *fields: str) -> Column:
 def position_within(partition: list[str], order: list[Column]) -> Column:
     """1-based position within a partition key, in ``order``."""
     return F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+
+
+def prefix_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, Column],
+                buckets: int = 64) -> DataFrame:
+    """Add, for each row, the sum of each of ``values`` over the rows with the
+    same ``keys`` and a smaller ``order`` (a long, unique within a key).
+
+    A two-level scan, so that one key holding a large share of the rows is
+    spread over many tasks: rows are cut into ``buckets`` ranges of
+    ``order``; bucket totals are summed per key with map-side combine; a
+    window over the (few) buckets of a key gives each bucket's offset; and a
+    window inside each (key, bucket) adds the rows before it.
+    """
+    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
+    width = max(1, (hi - lo) // buckets + 1)
+    tagged = df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
+    totals = tagged.groupBy(*keys, "_bucket").agg(
+        *[F.sum(v).alias(f"_total_{name}") for name, v in values.items()])
+    over_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_bucket", *[
+        F.coalesce(F.sum(f"_total_{name}").over(over_buckets), F.lit(0)).alias(f"_offset_{name}")
+        for name in values])
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    joined = tagged.join(offsets, [*keys, "_bucket"])
+    for name, v in values.items():
+        joined = joined.withColumn(
+            name, F.col(f"_offset_{name}") + F.coalesce(F.sum(v).over(inside), F.lit(0)))
+    return joined.drop("_bucket", *[f"_offset_{name}" for name in values])
