@@ -12,8 +12,8 @@ from bazaar.sources.tables import Shop
 
 def _orders(spark: SparkSession, root: str) -> tuple[Shop, DataFrame, DataFrame]:
     shop = Shop(spark, root)
-    requests = O.order_requests(shop.requests())
-    return shop, requests, O.order_request_lines(requests)
+    requests = O.order_requests(shop.requests()).checkpoint()
+    return shop, requests, O.order_request_lines(requests).checkpoint()
 
 
 def order_request_lines_job(spark: SparkSession, root: str) -> DataFrame:

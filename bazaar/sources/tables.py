@@ -159,6 +159,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+# Parsed request logs per (application, export folder): exports are immutable
+# snapshots, so every job of one application shares one typed copy.
+_PARSED_LOGS: dict[tuple[str, str], DataFrame] = {}
+
+
 class Shop:
     """Lazy, typed access to the tables under one snapshot folder.
 
@@ -185,14 +190,17 @@ class Shop:
         return getattr(self, name)
 
     def requests(self) -> DataFrame:
-        """The request log parsed once (see ``parse_requests``) and
-        checkpointed, so the jobs that read it share one typed copy and
-        their plans stay short."""
+        """The request log parsed once per application and export folder
+        (see ``parse_requests``) and checkpointed, so the jobs that read it
+        share one typed copy and their plans stay short."""
         from bazaar.session import checkpoint_root
         from bazaar.sources.requests import parse_requests
         if "_requests" not in self._cache:
-            checkpoint_root(self.spark)
-            self._cache["_requests"] = parse_requests(self.request_log).checkpoint()
+            key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"))
+            if key not in _PARSED_LOGS:
+                checkpoint_root(self.spark)
+                _PARSED_LOGS[key] = parse_requests(self.request_log).checkpoint()
+            self._cache["_requests"] = _PARSED_LOGS[key]
         return self._cache["_requests"]
 
     def once(self, name: str) -> DataFrame:
