@@ -47,13 +47,16 @@ def position_within(partition: list[str], order: list[Column]) -> Column:
 
 
 def prefix_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, Column],
-                buckets: int = 64) -> DataFrame:
+                buckets: int = 64, within: list[Column] | None = None) -> DataFrame:
     """Add, for each row, the sum of each of ``values`` over the rows with the
-    same ``keys`` and a smaller ``order`` (a long, unique within a key).
+    same ``keys`` that come before it.
 
-    A two-level scan, so that one key holding a large share of the rows is
-    spread over many tasks: rows are cut into ``buckets`` ranges of
-    ``order``; bucket totals are summed per key with map-side combine; a
+    Rows are ordered by the long column ``order`` (unique within a key), or,
+    when ``within`` is given, by those columns, of which ``order`` must be a
+    non-decreasing function (rows tied on ``order`` are then ordered by
+    ``within``).  A two-level scan, so that one key holding a large share of
+    the rows is spread over many tasks: rows are cut into ``buckets`` ranges
+    of ``order``; bucket totals are summed per key with map-side combine; a
     window over the (few) buckets of a key gives each bucket's offset; and a
     window inside each (key, bucket) adds the rows before it.
     """
@@ -68,10 +71,20 @@ def prefix_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, Co
     offsets = totals.select(*keys, "_bucket", *[
         F.coalesce(F.sum(f"_total_{name}").over(over_buckets), F.lit(0)).alias(f"_offset_{name}")
         for name in values])
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*(within or [F.col(order)])).rowsBetween(
         Window.unboundedPreceding, -1)
     joined = tagged.join(offsets, [*keys, "_bucket"])
     for name, v in values.items():
         joined = joined.withColumn(
             name, F.col(f"_offset_{name}") + F.coalesce(F.sum(v).over(inside), F.lit(0)))
     return joined.drop("_bucket", *[f"_offset_{name}" for name in values])
+
+
+def scalable_position(df: DataFrame, keys: list[str], order: str, within: list[Column],
+                      name: str = "position", buckets: int = 64) -> DataFrame:
+    """1-based position within ``keys`` in the order ``within``, computed with
+    ``prefix_sums`` so a key holding a large share of the rows (a very busy
+    customer) is numbered by many tasks.  ``order`` is a long column that is
+    non-decreasing along ``within``."""
+    counted = prefix_sums(df, keys, order, {"_before": F.lit(1)}, buckets, within)
+    return counted.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.ranking import position_within, sorted_structs, with_global_position
+from bazaar.functions.ranking import scalable_position, sorted_structs, with_global_position
 
 ADDRESS_FIELDS = ["name", "phone", "address_line1", "address_line2", "city", "state",
                   "country", "pincode"]
@@ -131,12 +131,16 @@ def order_history(orders: DataFrame, addresses: DataFrame, items: DataFrame,
     lists = _line_lists(items, {"quantity": F.col("quantity"), "price": F.col("price_snapshot"),
                                 "name": F.col("product_name_snapshot"),
                                 "product_slug": F.col("product_slug")}, _slugs(products))
-    pos = position_within(["user_id"], [F.col("created_at").desc_nulls_last(),
-                                        F.col("order_id").asc()])
-    return (orders.withColumnRenamed("id", "order_id")
-            .join(_address_structs(addresses), "address_id")
-            .join(lists, "order_id", "left")
-            .select("user_id", pos.cast("int").alias("position"), "order_id",
+    joined = (orders.withColumnRenamed("id", "order_id")
+              .join(_address_structs(addresses), "address_id")
+              .join(lists, "order_id", "left")
+              .withColumn("_newest_first", F.lit(0) - F.unix_micros("created_at")))
+    # One buyer places a large share of all orders: number each customer's
+    # orders in slices of time rather than in one task per customer.
+    numbered = scalable_position(joined, ["user_id"], "_newest_first",
+                                 [F.col("_newest_first").asc(), F.col("order_id").asc()])
+    return (numbered
+            .select("user_id", "position", "order_id",
                     F.concat(F.lit("ORD-"), F.col("order_id")).alias("order_number"),
                     "status", "total_amount", "payment_status", "payment_method", "address",
                     _empty_if_null("items", "struct<quantity:int,price:decimal(10,2),"

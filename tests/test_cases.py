@@ -272,3 +272,14 @@ def test_route_matching_prefers_literal_segments(spark):
     assert got[20] == ("/store/admin/orders/:a", "o1", None, "OK")
     assert got[30][0] == "UNKNOWN"
     assert got[40] == ("/products/images/:a/:b", "p1", "i1", "MALFORMED")
+
+
+def test_sessions_cross_midnight_and_gap_edge(spark):
+    from bazaar.operators.views import view_sessions
+    base = dt.datetime(2025, 6, 1, 23, 50)
+    times = [base, base + dt.timedelta(minutes=25), base + dt.timedelta(minutes=55),
+             base + dt.timedelta(minutes=85, microseconds=1), base + dt.timedelta(days=3)]
+    ev = spark.createDataFrame([(f"v{i}", "p1", "u1", t) for i, t in enumerate(times)],
+                               "id string, product_id string, user_id string, viewed_at timestamp")
+    got = sorted((r.session_start, r.views) for r in view_sessions(ev).collect())
+    assert got == [(times[0], 3), (times[3], 1), (times[4], 1)]
