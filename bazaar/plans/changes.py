@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import changes
+from bazaar.session import work_dir
+from bazaar.sources.snapshot import publish
 from bazaar.sources.tables import Shop
 
 
@@ -18,6 +20,11 @@ def _shop(spark: SparkSession, root: str) -> tuple[Shop, DataFrame]:
     return shop, shop.requests()
 
 
+def _publish(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> None:
+    """Write a job's changed tables and outcome rows as one snapshot version."""
+    publish(tables, work_dir(spark, job), "v1")
+
+
 def conform_product_inputs_job(spark: SparkSession, root: str) -> DataFrame:
     _, parsed = _shop(spark, root)
     return changes.conform_products(parsed).drop("request_ts")
@@ -25,13 +32,19 @@ def conform_product_inputs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def insert_products_job(spark: SparkSession, root: str) -> DataFrame:
     shop, parsed = _shop(spark, root)
-    outcomes, _ = changes.insert_products(parsed, shop.products, shop.categories)
+    outcomes, created = changes.insert_products(parsed, shop.products, shop.categories)
+    outcomes = outcomes.checkpoint()
+    _publish(spark, "insert-products", {"products": shop.products.unionByName(created),
+                                        "outcomes": outcomes})
     return outcomes
 
 
 def replace_products_job(spark: SparkSession, root: str) -> DataFrame:
     shop, parsed = _shop(spark, root)
-    after, _, _ = changes.replace_products(parsed, shop.products, shop.categories)
+    after, outcomes, stock_changes = changes.replace_products(parsed, shop.products, shop.categories)
+    after = after.checkpoint()
+    _publish(spark, "replace-products", {"products": after.drop("last_seq"), "outcomes": outcomes,
+                                         "stock_changes": stock_changes})
     return after.select(F.col("id").alias("product_id"), "name", "slug", "sku", "price",
                         "sale_price", "stock", "is_visible", "stock_status", "updated_at",
                         "last_seq")
@@ -39,13 +52,17 @@ def replace_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_categories_job(spark: SparkSession, root: str) -> DataFrame:
     shop, parsed = _shop(spark, root)
-    after, _ = changes.merge_categories(parsed, shop.categories, shop.products)
+    after, outcomes = changes.merge_categories(parsed, shop.categories, shop.products)
+    after = after.checkpoint()
+    _publish(spark, "merge-categories", {"categories": after, "outcomes": outcomes})
     return after
 
 
 def merge_blogs_job(spark: SparkSession, root: str) -> DataFrame:
     shop, parsed = _shop(spark, root)
-    after, _ = changes.merge_blogs(parsed, shop.blogs)
+    after, outcomes = changes.merge_blogs(parsed, shop.blogs)
+    after = after.checkpoint()
+    _publish(spark, "merge-blogs", {"blogs": after, "outcomes": outcomes})
     return after.select("slug", "id", "title", "content", "featured_image", "meta_title",
                         "meta_description", "created_at", "updated_at")
 
@@ -57,14 +74,19 @@ def merge_blogs_job(spark: SparkSession, root: str) -> DataFrame:
 def subscribe_newsletter_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import subscribe_newsletter
     _, parsed = _shop(spark, root)
-    outcomes, _ = subscribe_newsletter(parsed)
+    outcomes, subscribers = subscribe_newsletter(parsed)
+    outcomes = outcomes.checkpoint()
+    _publish(spark, "newsletter", {"newsletters": subscribers, "outcomes": outcomes})
     return outcomes
 
 
 def import_users_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import import_users
     shop, parsed = _shop(spark, root)
-    outcomes, _ = import_users(parsed, shop.shop_users)
+    outcomes, new_users = import_users(parsed, shop.shop_users)
+    outcomes = outcomes.checkpoint()
+    _publish(spark, "import-users", {"shop_users": shop.shop_users.unionByName(new_users),
+                                     "outcomes": outcomes})
     return outcomes
 
 
@@ -77,7 +99,9 @@ def patch_users_job(spark: SparkSession, root: str) -> DataFrame:
 def set_order_status_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import set_order_status
     shop, parsed = _shop(spark, root)
-    after, _ = set_order_status(parsed, shop.shop_orders)
+    after, outcomes = set_order_status(parsed, shop.shop_orders)
+    after = after.checkpoint()
+    _publish(spark, "order-status", {"order_status": after, "outcomes": outcomes})
     return after
 
 
@@ -91,14 +115,18 @@ def patch_orders_job(spark: SparkSession, root: str) -> DataFrame:
 def merge_wishlists_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import merge_wishlists
     shop, parsed = _shop(spark, root)
-    after, _ = merge_wishlists(parsed, shop.wishlists, shop.products)
+    after, outcomes = merge_wishlists(parsed, shop.wishlists, shop.products)
+    after = after.checkpoint()
+    _publish(spark, "merge-wishlists", {"wishlists": after, "outcomes": outcomes})
     return after
 
 
 def merge_carts_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import merge_carts
     shop, parsed = _shop(spark, root)
-    cart, _ = merge_carts(parsed, shop.products)
+    cart, outcomes = merge_carts(parsed, shop.products)
+    cart = cart.checkpoint()
+    _publish(spark, "merge-carts", {"cart": cart, "outcomes": outcomes})
     return cart
 
 
@@ -113,29 +141,39 @@ def cart_contents_job(spark: SparkSession, root: str) -> DataFrame:
 def subscribe_restock_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import subscribe_restock
     shop, parsed = _shop(spark, root)
-    outcomes, _ = subscribe_restock(parsed, shop.products, shop.product_notifications)
+    outcomes, new_entries = subscribe_restock(parsed, shop.products, shop.product_notifications)
+    outcomes = outcomes.checkpoint()
+    _publish(spark, "restock-signups", {
+        "product_notifications": shop.product_notifications.unionByName(new_entries),
+        "outcomes": outcomes})
     return outcomes
 
 
 def delete_products_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import delete_products
     shop, parsed = _shop(spark, root)
-    outcomes, _ = delete_products(parsed, shop.products, shop.product_images, shop.wishlists,
+    outcomes, after = delete_products(parsed, shop.products, shop.product_images, shop.wishlists,
                                   shop.product_views, shop.product_notifications,
                                   shop.order_items)
+    outcomes = outcomes.checkpoint()
+    _publish(spark, "delete-products", {**after, "outcomes": outcomes})
     return outcomes
 
 
 def merge_product_images_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import merge_product_images
     shop, parsed = _shop(spark, root)
-    after, _ = merge_product_images(parsed, shop.product_images, shop.products)
+    after, outcomes = merge_product_images(parsed, shop.product_images, shop.products)
+    after = after.checkpoint()
+    _publish(spark, "merge-images", {"product_images": after, "outcomes": outcomes})
     return after
 
 
 def merge_addresses_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import merge_addresses
     shop, parsed = _shop(spark, root)
-    after, _ = merge_addresses(parsed, shop.shop_addresses, shop.shop_orders)
+    after, outcomes = merge_addresses(parsed, shop.shop_addresses, shop.shop_orders)
+    after = after.checkpoint()
+    _publish(spark, "merge-addresses", {"shop_addresses": after, "outcomes": outcomes})
     return after.select("id", "user_id", "name", "phone", "address_line1", "address_line2",
                         "city", "pincode", "is_default")

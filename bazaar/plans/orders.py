@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import orders as O
+from bazaar.session import work_dir
+from bazaar.sources.snapshot import publish
 from bazaar.sources.tables import Shop
 
 
@@ -27,39 +29,77 @@ def price_order_requests_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def allocate_stock_job(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of the stock-checked requests; the stock left per product
+    after the last request is written alongside."""
     shop, requests, lines = _orders(spark, root)
-    outcomes, _, _ = O.allocate_stock(requests, lines, shop.products)
+    outcomes, stock_left, _ = O.allocate_stock(requests, lines, shop.products)
+    outcomes = outcomes.checkpoint()
+    publish({"allocation_outcomes": outcomes, "stock_left": stock_left},
+            work_dir(spark, "allocate-stock"), "v1")
     return outcomes
 
 
 def decrement_stock_job(spark: SparkSession, root: str) -> DataFrame:
+    """New stock per product after the accepted requests, written as the
+    products table of the next snapshot."""
     shop, requests, lines = _orders(spark, root)
     _, _, accepted = O.allocate_stock(requests, lines, shop.products)
-    return O.stock_after(accepted.select("seq", "product_id", "quantity"), shop.products,
-                         requests.select("seq", "request_ts"))
-
-
-def _channel_job(spark: SparkSession, root: str, channels: list[str]) -> DataFrame:
+    stock = O.stock_after(accepted.select("seq", "product_id", "quantity"), shop.products,
+                          requests.select("seq", "request_ts")).checkpoint()
+    products = (shop.products.drop("stock", "updated_at")
+                .join(stock.withColumnRenamed("product_id", "id").drop("touched"), "id"))
+    publish({"products": products}, work_dir(spark, "decrement-stock"), "v1")
+    return stock
+
+
+def _channel_job(spark: SparkSession, root: str, channels: list[str], job: str) -> DataFrame:
+    """Judge the requests of ``channels`` and publish the changed tables
+    (orders, lines, stock; users and addresses for guest orders) together as
+    one snapshot version.  Ids derive from request seqs, so a re-run after a
+    stop writes the same rows, not new copies."""
     shop, requests, lines = _orders(spark, root)
     chosen = requests.filter(F.col("channel").isin(channels))
-    outcomes, _ = O.process_orders(chosen, lines.join(chosen.select("seq"), "seq", "left_semi"),
-                                   shop.products, shop.shop_users, shop.shop_addresses)
+    outcomes, accepted_lines = O.process_orders(
+        chosen, lines.join(chosen.select("seq"), "seq", "left_semi"),
+        shop.products, shop.shop_users, shop.shop_addresses)
+    outcomes = outcomes.checkpoint()
+    accepted_lines = accepted_lines.checkpoint()
+    resolved = None
+    tables = {}
+    if "guest" in channels:
+        resolved = O.resolve_customers(chosen, shop.shop_users,
+                                       outcomes.filter(F.col("outcome") == "ACCEPTED").select("seq"))
+        resolved = resolved.checkpoint()
+        new_users, new_addresses = O.guest_rows(outcomes, resolved)
+        tables["shop_users"] = shop.shop_users.unionByName(new_users)
+        tables["shop_addresses"] = shop.shop_addresses.unionByName(new_addresses)
+    new_orders, new_items = O.new_order_rows(outcomes, accepted_lines, resolved)
+    tables["shop_orders"] = shop.shop_orders.unionByName(new_orders)
+    tables["order_items"] = shop.order_items.unionByName(new_items)
+    stocked = accepted_lines.join(outcomes.filter(F.col("channel") != "manual").select("seq"),
+                                  "seq", "left_semi")
+    if stocked.take(1):
+        stock = O.stock_after(stocked.select("seq", "product_id", "quantity"), shop.products,
+                              requests.select("seq", "request_ts"))
+        tables["products"] = (shop.products.drop("stock", "updated_at")
+                              .join(stock.withColumnRenamed("product_id", "id").drop("touched"), "id"))
+    publish(tables, work_dir(spark, job), "v1")
+    if resolved is not None:
+        outcomes = outcomes.join(resolved.select("seq", "created"), "seq", "left")
     return outcomes
 
 
 def checkout_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    out = _channel_job(spark, root, ["checkout"])
+    out = _channel_job(spark, root, ["checkout"], "checkout-orders")
     return out.select("seq", "outcome", "total_amount", "payment_method")
 
 
 def record_manual_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    out = _channel_job(spark, root, ["manual"], "manual-orders")
     shop, requests, lines = _orders(spark, root)
-    chosen = requests.filter(F.col("channel") == "manual")
-    outcomes, accepted_lines = O.process_orders(
-        chosen, lines.join(chosen.select("seq"), "seq", "left_semi"), shop.products,
-        shop.shop_users, shop.shop_addresses)
-    counts = accepted_lines.groupBy("seq").agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    return (outcomes.join(counts, "seq", "left")
+    counts = (lines.filter(F.col("line_no").isNotNull()).groupBy("seq")
+              .agg(F.count(F.lit(1)).cast("int").alias("_n")))
+    return (out.join(counts, "seq", "left")
             .select("seq", "outcome", "total_amount",
                     F.when(F.col("outcome") == "ACCEPTED", F.coalesce("_n", F.lit(0)))
                     .cast("int").alias("lines")))
@@ -71,20 +111,12 @@ def resolve_guests_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guest_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    shop, requests, lines = _orders(spark, root)
-    chosen = requests.filter(F.col("channel") == "guest")
-    outcomes, _ = O.process_orders(chosen, lines.join(chosen.select("seq"), "seq", "left_semi"),
-                                   shop.products, shop.shop_users, shop.shop_addresses)
-    accepted = outcomes.filter(F.col("outcome") == "ACCEPTED").select("seq")
-    resolved = O.resolve_customers(chosen, shop.shop_users, accepted)
-    return (outcomes.join(resolved.select("seq", "created"), "seq", "left")
-            .select("seq", "outcome", "total_amount",
-                    ((F.col("outcome") == "ACCEPTED") & F.coalesce("created", F.lit(False)))
-                    .alias("new_user")))
+    out = _channel_job(spark, root, ["guest"], "guest-orders")
+    return out.select("seq", "outcome", "total_amount",
+                      ((F.col("outcome") == "ACCEPTED") & F.coalesce("created", F.lit(False)))
+                      .alias("new_user"))
 
 
 def process_order_requests_job(spark: SparkSession, root: str) -> DataFrame:
-    shop, requests, lines = _orders(spark, root)
-    outcomes, _ = O.process_orders(requests, lines, shop.products, shop.shop_users,
-                                   shop.shop_addresses)
-    return outcomes.select("seq", "channel", "outcome", "total_amount")
+    out = _channel_job(spark, root, ["checkout", "manual", "guest"], "order-run")
+    return out.select("seq", "channel", "outcome", "total_amount")

@@ -18,8 +18,11 @@ from bazaar.sources.tables import Shop
 
 
 def parse_request_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed request rows; unreadable bodies go to a quarantine table."""
+    from bazaar.session import work_dir
     from bazaar.sources.requests import parse_request_log
-    rows, _ = parse_request_log(Shop(spark, root).request_log)
+    rows, quarantine = parse_request_log(Shop(spark, root).request_log)
+    quarantine.write.mode("overwrite").parquet(work_dir(spark, "request-quarantine"))
     return rows
 
 
