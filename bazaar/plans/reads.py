@@ -223,9 +223,15 @@ RESTOCK_DEMAND_WINDOW = (dt.date(2025, 6, 1), dt.date(2025, 7, 1))
 def restock_demand_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.views import restock_demand
     shop = Shop(spark, root)
+    from bazaar.operators.views import kept_views
     start, end = RESTOCK_DEMAND_WINDOW
+    # Copies of an event share its viewed_at, so the time window can be
+    # applied at the scan, before copies are collapsed.
+    in_window = shop.product_views.filter(
+        (F.col("viewed_at") >= F.lit(start).cast("timestamp"))
+        & (F.col("viewed_at") < F.lit(end).cast("timestamp")))
     return restock_demand(shop.products, shop.product_notifications, shop.wishlists,
-                          _events(shop), start, end)
+                          kept_views(in_window, shop.products, shop.shop_users), start, end)
 
 
 def recommend_products_job(spark: SparkSession, root: str) -> DataFrame:
