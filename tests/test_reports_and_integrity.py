@@ -144,3 +144,27 @@ def test_month_is_utc(spark):
                                           created_at=dt.datetime(2025, 5, 31, 23, 59, 59))])
     row = reports.monthly_revenue(o).collect()[0]
     assert row.month == dt.date(2025, 5, 1)
+
+
+def test_delete_cascade_actions(spark):
+    from tests.test_cases import addresses, users
+    tables = {name: table(spark, name, []) for name in SHOP_TABLES}
+    tables["shop_users"] = users(spark).unionByName(table(spark, "shop_users", [dict(
+        id="u2", full_name="Other", email="u2@example.test", password_hash="x", role="user",
+        created_at=T0)]))
+    tables["shop_addresses"] = addresses(spark)
+    tables["shop_orders"] = table(spark, "shop_orders", [dict(
+        id="o1", user_id="u2", status="pending", total_amount=Decimal("1.00"), payment_status="paid",
+        payment_method="cod", address_id="a1", created_at=T0)])
+    tables["product_views"] = table(spark, "product_views", [
+        dict(id="v1", product_id="p1", user_id="u2", viewed_at=T0)])
+    out, after = integrity.delete_cascade(tables, "shop_users",
+                                          spark.createDataFrame([("u1",), ("u2",), ("u9",)], "id string"))
+    got = {r.id: r.outcome for r in out.collect()}
+    # u1 has no order but an order uses u1's address; u2 has an order.
+    assert got == {"u1": "BLOCKED", "u2": "BLOCKED", "u9": "NOT_FOUND"}
+    tables["shop_orders"] = table(spark, "shop_orders", [])
+    out, after = integrity.delete_cascade(tables, "shop_users", spark.createDataFrame([("u2",)], "id string"))
+    assert [r.outcome for r in out.collect()] == ["DELETED"]
+    assert [r.user_id for r in after["product_views"].collect()] == [None]
+    assert after["shop_users"].count() == 1
