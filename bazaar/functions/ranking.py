@@ -47,7 +47,8 @@ def position_within(partition: list[str], order: list[Column]) -> Column:
 
 
 def prefix_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, Column],
-                buckets: int = 64, within: list[Column] | None = None) -> DataFrame:
+                buckets: int = 64, within: list[Column] | None = None,
+                bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add, for each row, the sum of each of ``values`` over the rows with the
     same ``keys`` that come before it.
 
@@ -58,10 +59,13 @@ def prefix_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, Co
     the rows is spread over many tasks: rows are cut into ``buckets`` ranges
     of ``order``; bucket totals are summed per key with map-side combine; a
     window over the (few) buckets of a key gives each bucket's offset; and a
-    window inside each (key, bucket) adds the rows before it.
+    window inside each (key, bucket) adds the rows before it.  ``bounds``
+    (smallest and largest ``order``) may be passed when already known.
     """
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
+    if bounds is None:
+        row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+        bounds = (row["lo"] or 0, row["hi"] or 0)
+    lo, hi = bounds
     width = max(1, (hi - lo) // buckets + 1)
     tagged = df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
     totals = tagged.groupBy(*keys, "_bucket").agg(
