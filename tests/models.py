@@ -10,7 +10,6 @@ from __future__ import annotations
 import decimal
 import json
 import re
-from urllib.parse import unquote
 
 import duckdb
 
