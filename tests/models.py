@@ -624,3 +624,28 @@ def delete_products(root):
                 len(children.get((t, pid), ())) for t in
                 ("product_images", "wishlists", "product_views", "product_notifications"))
     return out
+
+
+def resolve_guests(root, accepted=None):
+    """seq -> (resolution, given-or-found user id, created).  With
+    ``accepted`` (a set of seqs), only those requests create users."""
+    by_email = {}
+    for u in rows(root, "shop_users"):
+        if u["email"] is not None:
+            by_email[u["email"]] = min(by_email.get(u["email"], u["id"]), u["id"])
+    made, out = set(), {}
+    for o in order_requests(requests(root)):
+        if o["channel"] != "guest":
+            continue
+        if not empty(o["user_id"]):
+            out[o["seq"]] = ("GIVEN", o["user_id"], False)
+        elif o["email"] in by_email:
+            out[o["seq"]] = ("BY_EMAIL", by_email[o["email"]], False)
+        elif not empty(o["email"]):
+            creates = o["email"] not in made and (accepted is None or o["seq"] in accepted)
+            if creates:
+                made.add(o["email"])
+            out[o["seq"]] = ("NEW", None, creates)
+        else:
+            out[o["seq"]] = ("NONE", None, False)
+    return out
