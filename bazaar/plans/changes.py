@@ -153,8 +153,8 @@ def delete_products_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import delete_products
     shop, parsed = _shop(spark, root)
     outcomes, after = delete_products(parsed, shop.products, shop.product_images, shop.wishlists,
-                                  shop.product_views, shop.product_notifications,
-                                  shop.order_items)
+                                      shop.once("product_views"), shop.product_notifications,
+                                      shop.once("order_items"))
     outcomes = outcomes.checkpoint()
     _publish(spark, "delete-products", {**after, "outcomes": outcomes})
     return outcomes

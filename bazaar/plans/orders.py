@@ -75,7 +75,7 @@ def _channel_job(spark: SparkSession, root: str, channels: list[str], job: str)
         tables["shop_addresses"] = shop.shop_addresses.unionByName(new_addresses)
     new_orders, new_items = O.new_order_rows(outcomes, accepted_lines, resolved)
     tables["shop_orders"] = shop.shop_orders.unionByName(new_orders)
-    tables["order_items"] = shop.order_items.unionByName(new_items)
+    tables["order_items"] = shop.once("order_items").unionByName(new_items)
     stocked = accepted_lines.join(outcomes.filter(F.col("channel") != "manual").select("seq"),
                                   "seq", "left_semi")
     if stocked.take(1):
