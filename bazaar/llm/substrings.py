@@ -16,7 +16,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -66,25 +65,49 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.int64()), pa.array(out[3], pa.binary()), pa.array(out[4], pa.binary())], ["doc_id", "start", "minimiser", "string_id", "string"])
 
 
-def first_documents(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Runs of windows of each distinct string that start in the same first document."""
-    digests, row, place = [], [], []
-    for i, string in enumerate(bucket["string"]):
+def first_documents(strings: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows with the same first document: (string, first window, last window, document)."""
+    digests, counts = [], []
+    for string in strings:
         words = string.split(b" ")
-        ends = np.cumsum([len(w) + 1 for w in words]) - 1
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
         starts = np.concatenate([[0], ends[:-1] + 1])
-        n = len(words) - WINDOW + 1
-        digests += [xxhash.xxh3_128_digest(string[a:b]) for a, b in zip(starts[:n].tolist(), ends[WINDOW - 1 :].tolist())]
-        row += [i] * n
-        place += range(n)
-    windows = pd.DataFrame({"digest": digests, "row": row, "place": place})
-    windows["first_doc"] = bucket["first_doc"].to_numpy()[windows["row"]]
-    windows = windows.sort_values(["digest", "first_doc"], kind="stable")
-    windows["first_doc"] = windows.groupby("digest", sort=False)["first_doc"].transform("first")
-    windows = windows.sort_values(["row", "place"])
-    fresh = (windows[["row", "first_doc"]].diff().fillna(1) != 0).any(axis=1)
-    runs = windows.groupby(fresh.cumsum()).agg(row=("row", "first"), first=("place", "first"), last=("place", "last"), first_doc=("first_doc", "first"))
-    return pd.DataFrame({"string_id": bucket["string_id"].to_numpy()[runs["row"]], "first": runs["first"], "last": runs["last"], "first_doc": runs["first_doc"]})
+        counts.append(len(words) - WINDOW + 1)
+        digests += [xxhash.xxh3_128_digest(string[a:b]) for a, b in zip(starts[: counts[-1]].tolist(), ends[WINDOW - 1 :].tolist())]
+    low, high = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2).T
+    row = np.repeat(np.arange(len(strings)), counts)
+    place = np.arange(len(row)) - np.repeat(np.cumsum([0, *counts[:-1]]), counts)
+    order = np.lexsort((docs[row], low, high))
+    fresh = np.concatenate([[True], (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)])
+    first = np.empty(len(row), np.int64)
+    first[order] = docs[row][order][np.nonzero(fresh)[0]][np.cumsum(fresh) - 1]
+    cuts = np.nonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(first) != 0)]))[0]
+    last = np.concatenate([cuts[1:], [len(row)]]) - 1
+    return row[cuts], place[cuts], place[last], first[cuts]
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted by minimiser, the rows of a minimiser stay together; several small ones share a step."""
+
+    def done(rows: pa.Table) -> pa.RecordBatch:
+        row, first, last, doc = first_documents(rows["string"].to_pylist(), rows["first_doc"].to_numpy())
+        ids = rows["string_id"].take(pa.array(row)).combine_chunks()
+        return pa.RecordBatch.from_arrays([ids, pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(doc)], ["string_id", "first", "last", "first_doc"])
+
+    held: list[pa.RecordBatch] = []
+    for whole in batches:
+        for at in range(0, whole.num_rows, 2000):
+            batch = whole.slice(at, 2000)
+            keys = batch.column(0).to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))  # where the last minimiser begins
+            if held and (cut or held[-1].column(0)[-1].as_py() != keys[0]):
+                yield done(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held = []
+            elif cut:
+                yield done(pa.Table.from_batches([batch.slice(0, cut)]))
+            held.append(batch.slice(cut))
+    if held:
+        yield done(pa.Table.from_batches(held))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -95,7 +118,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     runs = sites.join(shared, "minimiser", "left_semi").groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows", "minimiser")).alias("runs"))
     strings = texts.join(runs, "doc_id").mapInArrow(_packed, "doc_id long, start int, minimiser long, string_id binary, string binary").checkpoint()
     distinct = strings.groupBy("minimiser", "string_id").agg(F.min("doc_id").alias("first_doc"), F.min("string").alias("string"))
-    firsts = distinct.groupBy("minimiser").applyInPandas(first_documents, "string_id binary, first int, last int, first_doc long")
+    buckets = distinct.repartition("minimiser").sortWithinPartitions("minimiser")
+    firsts = buckets.mapInArrow(_buckets, "string_id binary, first int, last int, first_doc long")
     cuts = strings.select("doc_id", "start", "string_id").join(firsts, "string_id").where("first_doc < doc_id")
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + WINDOW - 1).alias("last"))
     return cuts.groupBy("doc_id").agg(F.collect_set(span).alias("cuts"))
