@@ -12,6 +12,7 @@ marking word, get the rate of such examples.  Without labels every score is 0.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 EXAMPLES, TERMS, NEAREST, BLOCK = 8000, 400, 15, 64
 BEGINNING = 5  # letters
+REMEMBERED = 500_000  # chunks of text of which a worker keeps the known terms
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -36,6 +38,25 @@ def terms_of(text: str | None) -> Counter:
     return words + begun
 
 
+class Known(dict):
+    """The known terms in each chunk between spaces, remembered by chunk."""
+
+    def __init__(self, terms: list[str]):
+        super().__init__()
+        self.terms = frozenset(terms)
+
+    def __missing__(self, chunk: str) -> tuple[str, ...]:
+        if len(self) > REMEMBERED:
+            self.clear()
+        found = tuple(t for t, n in terms_of(chunk).items() if t in self.terms for _ in range(n))
+        if len(chunk) < 100:
+            self[chunk] = found
+        return found
+
+    def count(self, text: str | None) -> Counter:
+        return Counter(itertools.chain.from_iterable(filter(None, map(self.__getitem__, (text or "").lower().split()))))
+
+
 class Index:
     def __init__(self, terms: list[str], idf: np.ndarray, rows: list[dict[str, int]], toxic: list[int]):
         self.at = {term: i for i, term in enumerate(terms)}
@@ -84,8 +105,8 @@ class Index:
         votes = 1 / (1.05 - np.minimum(scores, 1))
         return float(votes @ self.toxic[ids] / votes.sum()) if len(ids) else 0.0
 
-    def score(self, text: str | None) -> float:
-        vector = self.vector(terms_of(text))
+    def score(self, counts: dict[str, int]) -> float:
+        vector = self.vector(counts)
         if vector is None:
             return float(self.bare)
         share = self.share(*vector)
@@ -93,15 +114,15 @@ class Index:
         return float(np.interp(share, centres, self.rates))
 
 
-def _occurring(docs: DataFrame, known: set[str] | None) -> DataFrame:
+def _occurring(docs: DataFrame, known: list[str] | None) -> DataFrame:
     """term and the number of documents of each batch with it, by label where there is one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = terms_of if known is None else Known(known).count
         for batch in batches:
             seen: Counter = Counter()
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                terms = terms_of(text.as_py())
-                seen.update((t, toxic) for t in (terms if known is None else known.intersection(terms)))
+                seen.update((t, toxic) for t in count(text.as_py()))
             yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in seen], pa.string()), pa.array([y for _, y in seen], pa.int32()), pa.array(seen.values(), pa.int64())], ["term", "toxic", "n"])
 
     return docs.select("text", F.col("toxic").cast("int")).mapInArrow(run, "term string, toxic int, n long")
@@ -120,14 +141,14 @@ def fit(docs: DataFrame, labels: DataFrame) -> Index | None:
     terms = [r.term for r in counts.where((F.col("a") > 3 * rate * F.col("all")) & (gain > 4)).orderBy(gain.desc(), "term").limit(TERMS).collect()]
     if not terms:
         return None
-    held = _occurring(docs.select(F.col("text").cast("string").alias("text"), F.lit(0).alias("toxic")), set(terms)).groupBy("term").agg(F.sum("n").alias("n"))
+    held = _occurring(docs.select(F.col("text").cast("string").alias("text"), F.lit(0).alias("toxic")), terms).groupBy("term").agg(F.sum("n").alias("n"))
     frequency = {r.term: r.n for r in held.collect()}  # at most TERMS rows
     idf = np.log(1 + docs.count() / np.array([frequency.get(t, 1) for t in terms], float))
 
     def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = set(terms)
+        known = Known(terms)
         for batch in batches:
-            rows = [{t: c for t, c in terms_of(x.as_py()).items() if t in known} for x in batch.column(1)]
+            rows = [known.count(x.as_py()) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([list(r.items()) for r in rows], pa.map_(pa.string(), pa.int64()))], ["doc_id", "toxic", "terms"])
 
     rows = examples.mapInArrow(reduced, "doc_id long, toxic int, terms map<string,long>").orderBy("doc_id").collect()  # at most EXAMPLES rows
@@ -142,7 +163,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = held.value
+        known = Known(list(index.at))
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([held.value.score(x.as_py()) for x in batch.column(1)], pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([index.score(known.count(x.as_py())) for x in batch.column(1)], pa.float64())], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")

@@ -151,7 +151,7 @@ def test_neighbours_recall_and_scores(spark):
 
 
 def test_toxicity_on_held_out_rows(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = os.path.join(data_root, "sf0.1")  # some thousand labels to learn from
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
     held = [r for r in jobs.toxicity_job(spark, folder).collect() if r.held_out and r.doc_id in labels]
     good = sum(r.predicted == labels[r.doc_id] for r in held)
