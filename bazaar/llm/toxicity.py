@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EXAMPLES, TERMS, NEAREST, BLOCK = 8000, 400, 15, 64
-BEGINNING = 5  # letters
+BEGINNINGS = (3, 4, 5, 6)  # letters
 REMEMBERED = 500_000  # chunks of text of which a worker keeps the known terms
 WORD = re.compile(r"[^\W_]+")
 
@@ -33,8 +33,9 @@ def terms_of(text: str | None) -> Counter:
     words = Counter(WORD.findall((text or "").lower()))
     begun: Counter = Counter()
     for word, n in words.items():
-        if len(word) > BEGINNING:
-            begun[word[:BEGINNING] + "-"] += n
+        for size in BEGINNINGS:
+            if len(word) > size:
+                begun[word[:size] + "-"] += n
     return words + begun
 
 
