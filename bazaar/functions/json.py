@@ -85,7 +85,7 @@ def is_number(doc: Column | str, key: str) -> Column:
                       | k.isin("DOUBLE", "FLOAT"), F.lit(False))
 
 
-def decimal(doc: Column | str, key: str, scale_type: str = "decimal(38,10)") -> Column:
+def decimal(doc: Column | str, key: str, scale_type: str = "decimal(38,20)") -> Column:
     """A JSON number, or a string holding a number, as a wide decimal; else null."""
     as_number = F.try_variant_get(_c(doc), f"$.{key}", scale_type)
     s = string(doc, key)

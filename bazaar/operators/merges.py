@@ -27,7 +27,7 @@ def _is_object() -> Column:
     return F.col("body_status") == "OK"
 
 
-def _bad_body() -> Column:
+def bad_body() -> Column:
     """A body that cannot be read: not a JSON object where one is needed
     (POST and PUT), or unreadable on any method."""
     return ((F.col("body_status") == "MALFORMED")
@@ -206,7 +206,7 @@ def merge_wishlists(parsed: DataFrame, wishlists: DataFrame, products: DataFrame
     reqs = reqs.join(known, "product_id", "left")
     stored = wishlists.select("user_id", "product_id", F.lit(True).alias("_stored"),
                               F.col("created_at").alias("_stored_at")).dropDuplicates(["user_id", "product_id"])
-    effective = ~_bad_body() & ((F.col("op") == "remove") | F.col("_known").isNotNull())
+    effective = ~bad_body() & ((F.col("op") == "remove") | F.col("_known").isNotNull())
     eff = reqs.filter(effective & F.col("product_id").isNotNull()).join(
         stored, ["user_id", "product_id"], "left")
     pair = Window.partitionBy("user_id", "product_id").orderBy("seq")
@@ -219,7 +219,7 @@ def merge_wishlists(parsed: DataFrame, wishlists: DataFrame, products: DataFrame
                          .otherwise(F.when(F.col("_present_before"), "REMOVED").otherwise("NOT_FOUND")))
     refused = (reqs.join(eff.select("seq"), "seq", "left_anti")
                .select("seq", "user_id", "product_id",
-                       F.when(_bad_body(), MALFORMED)
+                       F.when(bad_body(), MALFORMED)
                        .otherwise("PRODUCT_NOT_FOUND").alias("outcome")))
     outcomes = eff.select("seq", "user_id", "product_id", "outcome").unionByName(refused)
     final = (eff.groupBy("user_id", "product_id")
@@ -265,7 +265,7 @@ def merge_carts(parsed: DataFrame, products: DataFrame) -> tuple[DataFrame, Data
     stock = products.select(F.col("id").alias("product_id"), F.col("stock").alias("_stock"))
     reqs = reqs.join(stock, "product_id", "left")
     qty_ok = F.col("qty").isNotNull() & (F.col("qty") >= 1)
-    static = (F.when(_bad_body(), MALFORMED)
+    static = (F.when(bad_body(), MALFORMED)
               .when((F.col("op") != "remove") & ~qty_ok, "INVALID_QUANTITY")
               .when((F.col("op") == "add") & F.col("_stock").isNull(), "PRODUCT_NOT_FOUND")
               .when((F.col("op") == "add") & (F.col("_stock") < F.col("qty")), "INSUFFICIENT_STOCK"))
@@ -418,12 +418,12 @@ def merge_product_images(parsed: DataFrame, images: DataFrame, products: DataFra
                           F.lit(True).alias("_match"))
     changes = (puts.withColumn("op", F.lit("update")).unionByName(dels.withColumn("op", F.lit("delete")))
                .join(match, ["param_a", "param_b"], "left")
-               .withColumn("_ok", F.col("_match").isNotNull() & ~_bad_body()
+               .withColumn("_ok", F.col("_match").isNotNull() & ~bad_body()
                            & ((F.col("op") == "delete") | url.isNotNull())))
     first_delete = (changes.filter(F.col("_ok") & (F.col("op") == "delete"))
                     .groupBy("param_b").agg(F.min("seq").alias("_deleted_at")))
     changes = changes.join(first_delete, "param_b", "left").withColumn(
-        "outcome", F.when(_bad_body(), MALFORMED)
+        "outcome", F.when(bad_body(), MALFORMED)
         .when(~F.col("_ok"), "NOT_FOUND")
         .when(F.col("_deleted_at").isNotNull() & (F.col("seq") > F.col("_deleted_at")), "NOT_FOUND")
         .when(F.col("op") == "delete", "DELETED").otherwise("UPDATED"))
@@ -489,7 +489,7 @@ def merge_addresses(parsed: DataFrame, addresses: DataFrame, orders: DataFrame
     mine = (F.col("_owner").isNotNull() & (F.col("_owner") == F.col("user_id"))
             & (F.col("_born").isNull() | (F.col("seq") > F.col("_born"))))
     changes = changes.withColumn(
-        "_static", F.when(_bad_body(), MALFORMED)
+        "_static", F.when(bad_body(), MALFORMED)
         .when(~mine, "NOT_FOUND")
         .when((F.col("op") == "delete") & F.col("_used").isNotNull(), "IN_USE"))
     first_delete = (changes.filter(F.col("_static").isNull() & (F.col("op") == "delete"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every plan relies on.  Timestamps are UTC instants, so the session
 # zone is pinned; AQE coalesces small shuffles and splits skewed join keys.
@@ -65,6 +65,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """df written below the checkpoint root and read back.
+
+    Unlike a checkpoint, the result has the size of its files as its estimate,
+    so that loops which join it again and again don't multiply estimates.
+    """
+    path = work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/bazaar-work/{job}-{uuid.uuid4().hex[:12]}"
