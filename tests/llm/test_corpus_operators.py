@@ -72,7 +72,9 @@ def test_fingerprints_and_groups_equal_all_pairs(docs, texts):
     assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in found} == {i: (prints[i], group[i]) for i in prints}
 
 
-def test_repeated_windows_equal_a_scan(docs, texts):
+@pytest.mark.parametrize("bucket", [substrings.BUCKET, 1])
+def test_repeated_windows_equal_a_scan(docs, texts, monkeypatch, bucket):
+    monkeypatch.setattr(substrings, "BUCKET", bucket)
     first = {}
     for i in sorted(texts):
         words = split(texts[i])
