@@ -67,6 +67,32 @@ def subscribe_newsletter(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return outcomes, subscribers
 
 
+def update_newsletter_subscribers(parsed: DataFrame, newsletters: DataFrame
+                                  ) -> tuple[DataFrame, DataFrame]:
+    """Sign-ups applied to the stored list: (outcomes, next list).
+
+    The first sign-up of an email adds it or brings it back; any later one
+    finds it subscribed and changes nothing.
+    """
+    outcomes, first = subscribe_newsletter(parsed)
+    stored = newsletters.select(F.col("email"), F.col("is_subscribed").alias("_was"))
+    outcomes = outcomes.join(stored, "email", "left").select("seq", "email", F.when(
+        F.col("outcome") != "SUBSCRIBED", F.col("outcome"))
+        .when(F.col("_was"), "ALREADY_SUBSCRIBED")
+        .when(~F.col("_was"), "RESUBSCRIBED").otherwise("SUBSCRIBED").alias("outcome"))
+    asked = first.select("email", F.col("subscribed_at").alias("_at"), F.col("seq").alias("_seq"))
+    both = newsletters.withColumn("_stored", F.lit(True)).join(asked, "email", "full")
+    new = F.col("_stored").isNull()
+    back = F.col("_at").isNotNull() & ~F.coalesce("is_subscribed", F.lit(True))
+    return outcomes, both.select(
+        "email", F.when(new, derived_id("newsletters", "_seq")).otherwise(F.col("id")).alias("id"),
+        F.when(new | back, True).otherwise(F.col("is_subscribed")).alias("is_subscribed"),
+        F.when(new, F.col("_at")).otherwise(F.col("subscribed_at")).alias("subscribed_at"),
+        F.when(~back, F.col("unsubscribed_at")).alias("unsubscribed_at"),
+        F.when(new, F.col("_at")).otherwise(F.col("created_at")).alias("created_at"),
+        F.when(new | back, F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"))
+
+
 def import_users(parsed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sign-ups: (outcomes, new_users).  The first valid request per exact
     email not held by an existing user creates the user."""

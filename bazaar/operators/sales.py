@@ -69,3 +69,30 @@ def frequently_bought_together(items: DataFrame, orders: DataFrame, min_orders:
     return (a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
             .filter(F.col("orders") >= min_orders))
+
+
+def reconcile_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders whose stored total is not the exact sum of their distinct lines."""
+    sums = (items.dropDuplicates(["id"]).groupBy("order_id")
+            .agg(F.sum(_line_amount()).alias("_sum")))
+    lines_total = F.coalesce("_sum", F.lit(0)).cast(GROSS)
+    return (orders.dropDuplicates(["id"]).join(sums, F.col("id") == F.col("order_id"), "left")
+            .select(F.col("id").alias("order_id"), "payment_status", "total_amount",
+                    lines_total.alias("lines_total"),
+                    (F.col("total_amount") - lines_total).cast(GROSS).alias("difference"))
+            .filter(F.col("difference") != 0))
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order, how many of its customers order in each later month.
+
+    Orders shrink to one row per customer and month before anything else."""
+    active = (orders.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+              .select("user_id", month_of(F.col("created_at")).alias("month")).distinct())
+    first = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    after = F.months_between("month", "cohort_month").cast("int")
+    counts = (active.join(first, "user_id").groupBy("cohort_month", after.alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_after", "customers", "cohort_size")

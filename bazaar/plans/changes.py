@@ -80,6 +80,30 @@ def subscribe_newsletter_job(spark: SparkSession, root: str) -> DataFrame:
     return outcomes
 
 
+def update_newsletter_subscribers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored newsletter list after the logged sign-ups, written with
+    one outcome per request."""
+    from bazaar.operators.merges import update_newsletter_subscribers
+    shop, parsed = _shop(spark, root)
+    outcomes, subscribers = update_newsletter_subscribers(parsed, shop.newsletters)
+    subscribers = subscribers.checkpoint()
+    _publish(spark, "newsletter-list", {"newsletters": subscribers, "outcomes": outcomes})
+    return subscribers.drop("id")
+
+
+def delete_users_and_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requested deletions carried out in order, with the changed tables
+    published together."""
+    from bazaar.operators.integrity import delete_users_and_orders
+    shop = Shop(spark, root)
+    names = ["shop_users", "shop_addresses", "shop_orders", "wishlists", "product_notifications"]
+    tables = {name: shop.table(name) for name in names}
+    tables |= {name: shop.once(name) for name in ("order_items", "product_views")}
+    outcomes, after = delete_users_and_orders(shop.deletion_requests, tables)
+    _publish(spark, "deletions", {**after, "outcomes": outcomes})
+    return outcomes
+
+
 def import_users_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import import_users
     shop, parsed = _shop(spark, root)

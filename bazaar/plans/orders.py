@@ -120,3 +120,10 @@ def guest_orders_job(spark: SparkSession, root: str) -> DataFrame:
 def process_order_requests_job(spark: SparkSession, root: str) -> DataFrame:
     out = _channel_job(spark, root, ["checkout", "manual", "guest"], "order-run")
     return out.select("seq", "channel", "outcome", "total_amount")
+
+
+def order_outcome_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, lines and money of the order run per channel and outcome."""
+    shop, requests, lines = _orders(spark, root)
+    outcomes, _ = O.process_orders(requests, lines, shop.products, shop.shop_users, shop.shop_addresses)
+    return O.outcome_summary(outcomes, lines, O.price_lines(lines, shop.products))

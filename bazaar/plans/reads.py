@@ -160,6 +160,17 @@ def approx_order_total_quantiles_job(spark: SparkSession, root: str) -> DataFram
     return approx_order_total_quantiles(Shop(spark, root).shop_orders)
 
 
+def reconcile_order_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    from bazaar.operators.sales import reconcile_order_totals
+    shop = Shop(spark, root)
+    return reconcile_order_totals(shop.shop_orders, shop.order_items)
+
+
+def customer_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    from bazaar.operators.sales import customer_retention
+    return customer_retention(Shop(spark, root).shop_orders)
+
+
 def product_sales_summary_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.sales import product_sales_summary
     shop = Shop(spark, root)

@@ -68,6 +68,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", ID), ("title", TEXT), ("slug", TEXT), ("content", TEXT),
         ("featured_image", TEXT), ("meta_title", TEXT), ("meta_description", TEXT),
         ("created_at", TS), ("updated_at", TS)),
+    "newsletters": _schema(
+        ("email", TEXT), ("id", ID), ("is_subscribed", T.BooleanType()), ("subscribed_at", TS),
+        ("unsubscribed_at", TS), ("created_at", TS), ("updated_at", TS)),
+    "deletion_requests": _schema(
+        ("seq", T.LongType()), ("requested_at", TS), ("kind", TEXT), ("target_id", ID)),
     "request_log": _schema(
         ("seq", T.LongType()), ("request_ts", TS), ("method", TEXT), ("path", TEXT),
         ("query", TEXT), ("user_id", ID), ("body", TEXT)),
@@ -77,7 +82,6 @@ SCHEMAS: dict[str, T.StructType] = {
 DERIVED_SCHEMAS: dict[str, T.StructType] = {
     "cart": _schema(("user_id", ID), ("product_id", ID), ("quantity", T.IntegerType()),
                     ("created_at", TS)),
-    "newsletters": _schema(("email", TEXT), ("subscribed_at", TS), ("seq", T.LongType())),
 }
 
 SHOP_TABLES = ["categories", "products", "product_images", "shop_users", "shop_addresses",
