@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 BYTE_LEVEL_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 WORD_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 SPACE = regex.compile(r"\p{White_Space}+")
+SEPARATORS = regex.compile(r"[\x1C-\x1F]")  # str.split() takes these for spaces as well, tokenizers do not
 WORD_END = "</w>"
 REMEMBERED = 500_000  # words of which a worker keeps the result
 
@@ -195,6 +196,7 @@ def _encoder(path: str):
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     words = Remembered(Backtracking(spec).encode)
+    chunks = Remembered(lambda chunk: [i for word in WORD_SPLIT.findall(chunk) for i in words[word]])  # no word has a space
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     border = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else regex.compile("((?!))")
 
@@ -204,9 +206,9 @@ def _encoder(path: str):
             if i % 2:
                 ids.append(special[part])
                 continue
-            plain = SPACE.sub(" ", unicodedata.normalize("NFC", part)).replace("Σ", "σ").lower()
-            for word in WORD_SPLIT.findall(plain):
-                ids += words[word]
+            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            for chunk in SPACE.split(plain) if SEPARATORS.search(plain) else plain.split():
+                ids += chunks[chunk]
         return ids
 
     return encode
@@ -229,13 +231,14 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 @lru_cache(2)
-def _token_texts(path: str) -> tuple[str, list[int]]:
-    """All token texts in one string, and where each id's text begins."""
+def _token_texts(path: str) -> tuple[str, list[slice]]:
+    """All token texts in one string, and where each id's text lies."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     by_id = {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
     texts = [by_id.get(i, "") for i in range(max(by_id) + 1)]
-    return "".join(texts), np.cumsum([0, *map(len, texts)]).tolist()
+    at = np.cumsum([0, *map(len, texts)]).tolist()
+    return "".join(texts), list(map(slice, at, at[1:]))
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -245,7 +248,10 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
         texts, at = _token_texts(tokenizer)
         for batch in batches:
             rows = batch.column(1)
-            decoded = [" ".join([texts[at[i] : at[i + 1]] for i in (rows[k].values.to_pylist() if rows[k].is_valid else ())]) for k in range(len(rows))]
+            decoded = []
+            for k in range(len(rows)):
+                ids = rows[k].values.to_numpy().tolist() if rows[k].is_valid else ()
+                decoded.append(" ".join(map(texts.__getitem__, map(at.__getitem__, ids))))
             yield pa.RecordBatch.from_arrays([batch.column(0), rows, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")

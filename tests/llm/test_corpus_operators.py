@@ -19,7 +19,7 @@ ODD = [
     (1, None, None, None, None, "x"), (2, "", "en", "a", 0, "x"), (3, " \t\n ", "en", "a", 3, "x"),
     (4, "start " + PASSAGE + " end four", "en", "a", 9, "x"), (5, "other words " + PASSAGE + " tail", "en", None, 9, "x"),
     (6, "start " + PASSAGE + " end four", "en", "a", 9, "x"), (7, "same " * 400, "en", "b", 9, "x"),
-    (8, "Released under the MIT License. <|endoftext|> ΑΣ İ é", "fr", "b", 9, "x"), (9, "x" * 3000, "de", "b", 9, "x"),
+    (8, "Released under the MIT License. <|endoftext|> ΑΣ İ é", "fr", "b", 9, "x"), (9, "x" * 3000 + " a\x1cb \x1f c\u00a0d\u2028e\x85f", "de", "b", 9, "x"),
     (10, "Licensed under the Apache License, Version 2.0.\nline\nline\n#", "de", "b", 9, "x"),
 ]
 
