@@ -231,14 +231,14 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 @lru_cache(2)
-def _token_texts(path: str) -> tuple[str, list[slice]]:
-    """All token texts in one string, and where each id's text lies."""
+def _token_texts(path: str) -> tuple[bytes, list[slice]]:
+    """All token texts in one UTF-8 string, and where each id's text lies."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     by_id = {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-    texts = [by_id.get(i, "") for i in range(max(by_id) + 1)]
+    texts = [by_id.get(i, "").encode() for i in range(max(by_id) + 1)]
     at = np.cumsum([0, *map(len, texts)]).tolist()
-    return "".join(texts), list(map(slice, at, at[1:]))
+    return b"".join(texts), list(map(slice, at, at[1:]))
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -251,7 +251,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
             decoded = []
             for k in range(len(rows)):
                 ids = rows[k].values.to_numpy().tolist() if rows[k].is_valid else ()
-                decoded.append(" ".join(map(texts.__getitem__, map(at.__getitem__, ids))))
+                decoded.append(b" ".join(map(texts.__getitem__, map(at.__getitem__, ids))).decode())
             yield pa.RecordBatch.from_arrays([batch.column(0), rows, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
