@@ -3,8 +3,10 @@
 Prefix sums of the turns' sizes cut a conversation into windows of whole turns.  Each window
 repeats the system turn and the end of the window before it; only assistant turns that are new in
 the window count for the loss.  Control strings inside roles and texts are escaped, and
-`read_back` undoes that.  Null roles and texts count as empty, turns of equal number go by role
-and text, and a turn larger than the budget is a window by itself.
+`read_back` undoes that.  Null roles and texts count as empty, and turns of equal number go by role
+and text.  A window stays within the budget unless the system turn and a single other turn exceed it.
+
+Texts move once: all steps work on rows that are dealt out by conversation.
 """
 
 from __future__ import annotations
@@ -40,23 +42,33 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select("*", F.row_number().over(order).alias("place"), F.sum("tokens").over(running).alias("upto"))
-    stride = max(1, budget // 2)  # a window holds less than this and one turn more, besides what it repeats
-    rows = rows.withColumn("window", F.floor((F.col("upto") - F.col("tokens")) / stride))
-    rows = rows.withColumn("last", F.max("upto").over(Window.partitionBy("conv_id", "window")))
-
-    windows = rows.select("conv_id", "window").distinct()
-    following = windows.select("conv_id", "window", F.lead("window").over(Window.partitionBy("conv_id").orderBy("window")).alias("next"))
-    parts = ("place", "role", "text")
-    new = rows.select("conv_id", "window", F.lit(2).alias("kind"), *parts)
-    recent = rows.where((F.col("role") != "system") & (F.col("last") - F.col("upto") + F.col("tokens") <= history))
-    recent = recent.join(following, ["conv_id", "window"]).where("next is not null").select("conv_id", F.col("next").alias("window"), F.lit(1).alias("kind"), *parts)
-    system = rows.where((F.col("role") == "system") & (F.col("place") == 1)).select("conv_id", F.col("window").alias("own"), *parts)
-    system = windows.join(system, "conv_id").where("window > own").select("conv_id", "window", F.lit(0).alias("kind"), *parts)
+    rows = rows.withColumn("leads", (F.col("place") == 1) & (F.col("role") == "system"))
+
+    # A turn goes to the stretch that it starts in, unless it is longer than a stretch: then it stands alone.
+    system = F.max(F.when(F.col("leads"), F.col("tokens")).otherwise(0)).over(running)
+    stretch = F.greatest(F.lit(1), F.floor((F.lit(budget - history) - system) / 2))
+    rows = rows.withColumn("stretch", stretch)
+    cut = F.floor((F.col("upto") - F.col("tokens")) / F.col("stretch")) * 2 + (F.col("tokens") > F.col("stretch")).cast("int")
+    rows = rows.withColumn("cut", cut).withColumn("starts", (F.col("cut") != F.lag("cut", 1, -1).over(order)).cast("int"))
+    rows = rows.withColumn("window", F.sum("starts").over(running) - 1)
+    rows = rows.withColumn("final", F.max("window").over(Window.partitionBy("conv_id")))
+    rows = rows.withColumn("end", F.max("upto").over(Window.partitionBy("conv_id", "window")))
+
+    goes = lambda window, kind: F.struct(window.alias("window"), F.lit(kind).alias("kind"))
+    recent = F.col("end") - F.col("upto") + F.col("tokens") <= history
+    again = (
+        F.when(F.col("window") == F.col("final"), F.array())
+        .when(F.col("leads"), F.transform(F.sequence(F.col("window") + 1, F.col("final")), lambda w: goes(w, 0)))
+        .when(recent, F.array(goes(F.col("window") + 1, 1)))
+        .otherwise(F.array())
+    )
+    rows = rows.withColumn("goes", F.explode(F.concat(F.array(goes(F.col("window"), 2)), again)))
+    rows = rows.select("conv_id", "goes.window", "goes.kind", "place", "role", "text")
 
     head = F.concat(F.lit(START), F.replace(escaped(F.col("role")), F.lit("\n"), F.lit("&#10;")), F.lit("\n"))
     body = escaped(F.col("text"))
     piece = F.struct("kind", "place", F.concat(head, body, F.lit(END + "\n")).alias("all"), F.length(head).alias("head"), F.when((F.col("kind") == 2) & (F.col("role") == "assistant"), F.length(body)).alias("loss"))
-    grouped = new.unionByName(recent).unionByName(system).groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
+    grouped = rows.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
     step = lambda state, p: F.struct(
         (state.at + F.length(p["all"])).alias("at"),
         F.when(p.loss.isNull(), state.spans).otherwise(F.concat(state.spans, F.array(F.struct((state.at + p.head + 1).alias("first"), p.loss.alias("length"))))).alias("spans"),

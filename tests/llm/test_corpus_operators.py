@@ -124,6 +124,17 @@ def test_chat_is_read_back_whole(spark):
         assert (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) == (len(own), sha(whole), len(said), sha(said))
 
 
+def test_chat_windows_stay_within_the_budget(spark):
+    # Made-up turns: 15 tokens each, but for every ninth with 105.
+    rows = [(1, i, "system" if i == 0 else ("assistant", "user")[i % 2], "x" * (400 if i % 9 == 8 else 40)) for i in range(200)]
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget=260, history=40).orderBy("window").collect()
+    sizes = [sum(len(part.split("\n")[1]) // 4 + 5 for part in w.formatted.replace(chat.END, "").split(chat.START)[1:]) for w in windows]
+    assert max(sizes) <= 260 and len(windows) < sum(sizes) / 100
+    assert all(w.formatted.startswith(chat.START + "system") for w in windows)
+    learnt = sum(len(w.loss) for w in windows)
+    assert learnt == sum(role == "assistant" for _, _, role, _ in rows)
+
+
 def test_mix_keeps_every_source_within_a_block(docs, texts):
     slots = mixing.whole_slots([5, 3, 1.5, 0.1], 100)
     plan, done = mixing.cycle_plan(slots), Counter()
