@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import orders as O
 from bazaar.session import work_dir
-from bazaar.sources.snapshot import publish
+from bazaar.sources.snapshot import publish, published_tables
 from bazaar.sources.tables import Shop
 
 
@@ -52,41 +52,53 @@ def decrement_stock_job(spark: SparkSession, root: str) -> DataFrame:
     return stock
 
 
-def _channel_job(spark: SparkSession, root: str, channels: list[str], job: str) -> DataFrame:
+def _channel_job(spark: SparkSession, root: str, channels: list[str], job: str,
+                 snapshots: str | None = None) -> DataFrame:
     """Judge the requests of ``channels`` and publish the changed tables
-    (orders, lines, stock; users and addresses for guest orders) together as
-    one snapshot version.  Ids derive from request seqs, so a re-run after a
-    stop writes the same rows, not new copies."""
+    (orders, lines, stock; users and addresses for guest orders) together with
+    the outcomes as one snapshot version.
+
+    ``snapshots`` is the folder that keeps these tables from run to run: a
+    later run starts from them and judges only requests without an outcome, so
+    no order is added and no stock taken twice.  Without it the run stands alone.
+    """
     shop, requests, lines = _orders(spark, root)
+    target = snapshots or work_dir(spark, job)
+    before = published_tables(spark, target, "orders")
+    products, users, addresses = (before.get(n, shop.table(n)) for n in ("products", "shop_users", "shop_addresses"))
     chosen = requests.filter(F.col("channel").isin(channels))
+    if before:
+        chosen = chosen.join(before["order_outcomes"].select("seq"), "seq", "left_anti").checkpoint()
     outcomes, accepted_lines = O.process_orders(
-        chosen, lines.join(chosen.select("seq"), "seq", "left_semi"),
-        shop.products, shop.shop_users, shop.shop_addresses)
+        chosen, lines.join(chosen.select("seq"), "seq", "left_semi"), products, users, addresses)
     outcomes = outcomes.checkpoint()
     accepted_lines = accepted_lines.checkpoint()
     resolved = None
-    tables = {}
+    tables = dict(before)
     if "guest" in channels:
-        resolved = O.resolve_customers(chosen, shop.shop_users,
+        resolved = O.resolve_customers(chosen, users,
                                        outcomes.filter(F.col("outcome") == "ACCEPTED").select("seq"))
         resolved = resolved.checkpoint()
         new_users, new_addresses = O.guest_rows(outcomes, resolved)
-        tables["shop_users"] = shop.shop_users.unionByName(new_users)
-        tables["shop_addresses"] = shop.shop_addresses.unionByName(new_addresses)
+        tables["shop_users"] = users.unionByName(new_users)
+        tables["shop_addresses"] = addresses.unionByName(new_addresses)
     new_orders, new_items = O.new_order_rows(outcomes, accepted_lines, resolved)
-    tables["shop_orders"] = shop.shop_orders.unionByName(new_orders)
-    tables["order_items"] = shop.once("order_items").unionByName(new_items)
+    tables["shop_orders"] = before.get("shop_orders", shop.shop_orders).unionByName(new_orders)
+    tables["order_items"] = before.get("order_items", shop.once("order_items")).unionByName(new_items)
     stocked = accepted_lines.join(outcomes.filter(F.col("channel") != "manual").select("seq"),
                                   "seq", "left_semi")
     if stocked.take(1):
-        stock = O.stock_after(stocked.select("seq", "product_id", "quantity"), shop.products,
+        stock = O.stock_after(stocked.select("seq", "product_id", "quantity"), products,
                               requests.select("seq", "request_ts"))
-        tables["products"] = (shop.products.drop("stock", "updated_at")
+        tables["products"] = (products.drop("stock", "updated_at")
                               .join(stock.withColumnRenamed("product_id", "id").drop("touched"), "id"))
-    publish(tables, work_dir(spark, job), "v1")
-    if resolved is not None:
-        outcomes = outcomes.join(resolved.select("seq", "created"), "seq", "left")
-    return outcomes
+    if resolved is None:
+        judged = outcomes.withColumn("created", F.lit(None).cast("boolean"))
+    else:
+        judged = outcomes.join(resolved.select("seq", "created"), "seq", "left")
+    tables["order_outcomes"] = before["order_outcomes"].unionByName(judged) if before else judged
+    folder = publish(tables, target, "orders")
+    return spark.read.schema(judged.schema).parquet(f"{folder}/order_outcomes").filter(F.col("channel").isin(channels))
 
 
 def checkout_orders_job(spark: SparkSession, root: str) -> DataFrame:
@@ -117,8 +129,9 @@ def guest_orders_job(spark: SparkSession, root: str) -> DataFrame:
                       .alias("new_user"))
 
 
-def process_order_requests_job(spark: SparkSession, root: str) -> DataFrame:
-    out = _channel_job(spark, root, ["checkout", "manual", "guest"], "order-run")
+def process_order_requests_job(spark: SparkSession, root: str, snapshots: str | None = None) -> DataFrame:
+    """Outcomes of all channels' requests; ``snapshots`` keeps orders and stock from run to run."""
+    out = _channel_job(spark, root, ["checkout", "manual", "guest"], "order-run", snapshots)
     return out.select("seq", "channel", "outcome", "total_amount")
 
 

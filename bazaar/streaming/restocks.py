@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bazaar.operators.restocks import restock_alerts
+from bazaar.sources.snapshot import read_if_written
 
 FEED_SCHEMA = "seq bigint, product_id string, new_stock int, name string"
 RESTOCK_SCHEMA = "seq bigint, product_id string, old_stock int, new_stock int, name string"
@@ -88,12 +89,8 @@ def start_restock_pipeline(spark: SparkSession, feed_dir: str, products: DataFra
 
 
 def _sent_before(spark: SparkSession, outbox: str, batch_id: int):
-    from pyspark.errors import AnalysisException
-    try:
-        sent = spark.read.parquet(outbox)
-    except AnalysisException:
-        return None
-    return sent.filter(F.col("batch") != batch_id).select("notification_id")
+    sent = read_if_written(spark, outbox)
+    return None if sent is None else sent.filter(F.col("batch") != batch_id).select("notification_id")
 
 
 def read_restocks(spark: SparkSession, out_dir: str) -> DataFrame:

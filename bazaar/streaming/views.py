@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bazaar.operators.views import append_view_log, kept_views
 from bazaar.sources.tables import SCHEMAS
 
-LATENESS = "72 hours"
+LATENESS = "73 hours"  # events may come 72 hours late, and rows at the watermark itself are dropped
 
 
 def view_stream(spark: SparkSession, source: str, max_files: int = 1,
@@ -47,8 +47,8 @@ def start_view_ingest(spark: SparkSession, source: str, products: DataFrame, use
 def hourly_view_counts(events: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Streaming hourly counts per product by event time.
 
-    The watermark allows events up to 72 hours late, so none of the promised
-    late events is dropped; redelivered copies (same id, same viewed_at) are
+    The watermark stays behind the 72 hours that events may be late, so none
+    of them is dropped; redelivered copies (same id, same viewed_at) are
     removed with state that the watermark bounds."""
     known = (events.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi"))
     anonymous = known.filter(F.col("user_id").isNull())
