@@ -46,12 +46,12 @@ def _letters(word: str) -> str:
 class Remembered(dict):
     """Results by word; starts anew when full."""
 
-    def __init__(self, make):
+    def __init__(self, make, most: int = REMEMBERED):
         super().__init__()
-        self.make = make
+        self.make, self.most = make, most
 
     def __missing__(self, word):
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most:
             self.clear()
         value = self.make(word)
         if len(word) < 100:
@@ -132,7 +132,7 @@ class Backtracking:
             self.merged[pair] = rank, token
             self.parts.setdefault(token, (rank, *pair))
         self.size = {i: len(text) for text, i in inner.items()}
-        self.suits = Remembered(lambda pair: self._stays(*pair))
+        self.suits = Remembered(lambda pair: self._stays(*pair), 100_000)
         reached = {text: i for text, i in inner.items() if len(text) == 1 or i in self.parts}
         self.tokens = ahocorasick.Automaton()
         for text, i in reached.items():
@@ -195,21 +195,23 @@ class Backtracking:
 def _encoder(path: str):
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    words = Remembered(Backtracking(spec).encode)
-    chunks = Remembered(lambda chunk: [i for word in WORD_SPLIT.findall(chunk) for i in words[word]])  # no word has a space
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    merges = Backtracking(spec)
+    packed = lambda ids: np.array(ids, np.int32).tobytes()  # a list takes several times the memory
+    words = Remembered(lambda word: packed(merges.encode(word)))
+    chunks = Remembered(lambda chunk: b"".join(map(words.__getitem__, WORD_SPLIT.findall(chunk))))  # no word has a space
+    special = {t["content"]: packed([t["id"]]) for t in spec["added_tokens"]}
     border = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else regex.compile("((?!))")
 
-    def encode(text: str) -> list[int]:
-        ids: list[int] = []
+    def encode(text: str) -> np.ndarray:
+        ids: list[bytes] = []
         for i, part in enumerate(border.split(text)):
             if i % 2:
                 ids.append(special[part])
                 continue
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for chunk in SPACE.split(plain) if SEPARATORS.search(plain) else plain.split():
-                ids += chunks[chunk]
-        return ids
+            split = SPACE.split(plain) if SEPARATORS.search(plain) else plain.split()
+            ids.append(b"".join(map(chunks.__getitem__, split)))
+        return np.frombuffer(b"".join(ids), np.int32)
 
     return encode
 
@@ -222,7 +224,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                rows = [np.array(to_ids(text.as_py() or ""), np.int32) for text in part.column(1)]
+                rows = [to_ids(text.as_py() or "") for text in part.column(1)]
                 ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
@@ -247,11 +249,13 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, at = _token_texts(tokenizer)
         for batch in batches:
-            rows = batch.column(1)
-            decoded = []
-            for k in range(len(rows)):
-                ids = rows[k].values.to_numpy().tolist() if rows[k].is_valid else ()
-                decoded.append(b" ".join(map(texts.__getitem__, map(at.__getitem__, ids))).decode())
-            yield pa.RecordBatch.from_arrays([batch.column(0), rows, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                rows = part.column(1)
+                decoded = []
+                for k in range(len(rows)):
+                    ids = rows[k].values.to_numpy().tolist() if rows[k].is_valid else ()
+                    decoded.append(b" ".join(map(texts.__getitem__, map(at.__getitem__, ids))).decode())
+                yield pa.RecordBatch.from_arrays([part.column(0), rows, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
