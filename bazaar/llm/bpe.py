@@ -197,7 +197,7 @@ def _encoder(path: str):
         spec = json.load(file)
     merges = Backtracking(spec)
     packed = lambda ids: np.array(ids, np.int32).tobytes()  # a list takes several times the memory
-    words = Remembered(lambda word: packed(merges.encode(word)))
+    words = Remembered(lambda word: packed(merges.encode(word)), 100_000)
     chunks = Remembered(lambda chunk: b"".join(map(words.__getitem__, WORD_SPLIT.findall(chunk))))  # no word has a space
     special = {t["content"]: packed([t["id"]]) for t in spec["added_tokens"]}
     border = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else regex.compile("((?!))")
