@@ -2,53 +2,66 @@
 
 Each source's documents form blocks.  Block k of a source with weight w may run from slot
 floor(k / w) and must be done by slot ceil((k + 1) / w); the open block with the earliest deadline
-runs first.  So at every slot each source is less than one block from its weight.  Weights are
-rounded to whole slots of a cycle, so one cycle's plan, a table of CYCLE rows, serves all.
+runs first.  So at every slot each source is less than one block from its weight, however long the
+mix is.  Weights are compared as whole numbers without rounding.
+
+The plan has one row for each slot, that is for BLOCK documents.  A slot depends on all slots before
+it, so one task writes the plan, in small parts; documents meet it in a join.
 
 The mix is as long as it takes to use every document; documents of sources with more weight than rows
-come again, numbered by `pass`.  A null source is a source of its own.
+come again, numbered by `pass`.  A null source is a source of its own.  Sources without weight are
+left out.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
+from collections.abc import Iterator
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CYCLE = 1000
+from bazaar.session import stored
+
 BLOCK = 32  # documents
 BUCKETS = 1024  # parts that a source is numbered in
+PART = 50_000  # slots that are planned at a time
+
+
+def whole_weights(weights: list[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of the weights."""
+    if any(not 0 <= w < math.inf for w in weights):
+        raise ValueError("weights must be finite and not negative")
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*(x.denominator for x in exact))
+    return [int(x * scale) for x in exact]
 
 
-def whole_slots(weights: list[float], cycle: int) -> list[int]:
-    """Slots of a cycle for each weight, at least one, `cycle` in all."""
-    if len(weights) > cycle:
-        raise ValueError("a cycle needs a slot for every source")
-    spare, total = cycle - len(weights), sum(weights)
-    exact = [w / total * spare for w in weights]
-    slots = [1 + math.floor(x) for x in exact]
-    for i in sorted(range(len(weights)), key=lambda i: (math.floor(exact[i]) - exact[i], i))[: cycle - sum(slots)]:
-        slots[i] += 1
-    return slots
-
-
-def cycle_plan(slots: list[int]) -> list[tuple[int, int, int]]:
-    """(source, its block within the cycle, slot), earliest deadline first among open blocks."""
-    cycle = sum(slots)
-    jobs = sorted((k * cycle // n, -(-(k + 1) * cycle // n), s, k) for s, n in enumerate(slots) for k in range(n))
-    plan, ready, at = [], [], 0
-    for slot in range(cycle):
-        while at < len(jobs) and jobs[at][0] <= slot:
-            heapq.heappush(ready, jobs[at][1:])
-            at += 1
-        _, source, block = heapq.heappop(ready)
-        plan.append((source, block, slot))
-    return plan
-
-
-def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, exponent: float = 0.8, cycle: int = CYCLE, block: int = BLOCK) -> DataFrame:
+def planned(weights: list[int], blocks: list[int]) -> Iterator[tuple[int, int]]:
+    """(source, block) of each slot, until every source has had its number of blocks."""
+    total = sum(weights)
+    deadline = lambda s, k: -(-(k + 1) * total // weights[s])
+    ready = [(deadline(s, 0), s, 0) for s, w in enumerate(weights) if w]
+    heapq.heapify(ready)
+    later: list[tuple[int, int, int]] = []  # by release
+    unfinished = sum(blocks[s] > 0 for _, s, _ in ready)
+    slot = 0
+    while unfinished:
+        while later and later[0][0] <= slot:
+            _, s, k = heapq.heappop(later)
+            heapq.heappush(ready, (deadline(s, k), s, k))
+        _, s, k = heapq.heappop(ready)
+        yield s, k
+        unfinished -= k + 1 == blocks[s]
+        slot += 1
+        heapq.heappush(later, ((k + 1) * total // weights[s], s, k + 1))
+
+
+def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, exponent: float = 0.8, block: int = BLOCK) -> DataFrame:
     """docs with the columns pass, block and slot; by default a source weighs its row count to the power `exponent`."""
     spark = docs.sparkSession
     part = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS))
@@ -56,26 +69,32 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, exponen
     before = F.sum("n").over(Window.partitionBy("of").orderBy("bucket")) - F.col("n")
     counts = counts.select("of", F.col("bucket").alias("of_bucket"), before.alias("before"), F.sum("n").over(Window.partitionBy("of")).alias("rows")).checkpoint()
     sizes = sorted(((r.of, r.rows) for r in counts.select("of", "rows").distinct().collect()), key=str)  # one row a source
-    if not sizes:
-        return docs.select("*", F.lit(0).alias("pass"), F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("slot"))
-    slots = whole_slots([(weights or {}).get(s, 0.0) if weights else n**exponent for s, n in sizes], cycle)
-    plan = cycle_plan(slots)
-    own: dict[int, dict[int, int]] = {}
-    for source, k, slot in plan:
-        own.setdefault(source, {})[k] = slot
+    shares = whole_weights([(weights or {}).get(s, 0.0) if weights is not None else n**exponent for s, n in sizes])
+    total = sum(shares)
+    if not total:
+        return docs.select("*", F.lit(0).cast("long").alias("pass"), F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("slot")).limit(0)
     blocks = [-(-n // block) for _, n in sizes]
-    length = 1 + max((b - 1) // q * cycle + own[s][(b - 1) % q] for s, (b, q) in enumerate(zip(blocks, slots)))
-    turns = spark.createDataFrame([(name, slots[s], [own[s][k] for k in range(slots[s])]) for s, (name, _) in enumerate(sizes)], "name string, slots int, plan array<int>")
+    longest = max(-(-b * total // w) for b, w in zip(blocks, shares) if w)
+    most = [-(-longest * w // total) for w in shares]  # blocks that a source can have by then
+    turns = spark.createDataFrame([(name, s, -(-most[s] * block // n)) for s, (name, n) in enumerate(sizes) if shares[s]], "name string, turn int, passes long")
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            slots, at = planned(shares, blocks), 0
+            while some := list(itertools.islice(slots, PART)):
+                own, k = zip(*some)
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(k, pa.int64()), pa.array(range(at, at + len(some)), pa.int64())], ["of_turn", "of_block", "slot"])
+                at += len(some)
+
+    slots = stored(spark.range(1, numPartitions=1).mapInArrow(plan, "of_turn int, of_block long, slot long"))
 
     place = F.row_number().over(Window.partitionBy("source", part).orderBy("doc_id")) - 1
     rows = docs.withColumns({"_bucket": part, "_place": place})
     rows = rows.join(F.broadcast(turns), F.col("source").eqNullSafe(F.col("name")))
     rows = rows.join(counts, F.col("source").eqNullSafe(F.col("of")) & (F.col("_bucket") == F.col("of_bucket")))
-    most = F.ceil((F.ceil(F.lit(length) / cycle) * F.col("slots") * block) / F.col("rows")).cast("int")
-    rows = rows.withColumn("pass", F.explode(F.sequence(F.lit(0), most)))
+    rows = rows.withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes") - 1)))
     rows = rows.withColumn("block", F.floor((F.col("before") + F.col("_place") + F.col("pass") * F.col("rows")) / block))
-    slot = F.floor(F.col("block") / F.col("slots")) * cycle + F.get("plan", F.pmod("block", "slots").cast("int"))
-    return rows.withColumn("slot", slot).where(F.col("slot") < length).select(*docs.columns, "pass", "block", "slot")
+    return rows.join(slots, (F.col("turn") == F.col("of_turn")) & (F.col("block") == F.col("of_block"))).select(*docs.columns, "pass", "block", "slot")
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:

@@ -135,17 +135,32 @@ def test_chat_windows_stay_within_the_budget(spark):
     assert learnt == sum(role == "assistant" for _, _, role, _ in rows)
 
 
-def test_mix_keeps_every_source_within_a_block(docs, texts):
-    slots = mixing.whole_slots([5, 3, 1.5, 0.1], 100)
-    plan, done = mixing.cycle_plan(slots), Counter()
-    for source, block, slot in plan:
+@pytest.mark.parametrize("targets", [[5, 3, 1.5, 0.1], [3333**0.8] + [351**0.8] * 19, [1e7**0.8, 1, 0], [1.0] * 1500])
+def test_mix_plan_stays_within_a_block_of_the_targets(targets):
+    blocks, done = [3000 if w == max(targets) else 1 for w in targets], Counter()
+    if len(set(targets)) == 1:
+        blocks = [3] * len(targets)
+    for slot, (source, block) in enumerate(mixing.planned(mixing.whole_weights(targets), blocks), 1):
         assert block == done[source]
         done[source] += 1
-        assert all(abs(done[s] - n * (slot + 1) / 100) < 1 for s, n in enumerate(slots))
-    mixed = mixing.mix(docs, cycle=50, block=4)
+        if slot % 97 < 3:
+            assert all(abs(done[s] - slot * w / sum(targets)) < 1 for s, w in enumerate(targets))
+    assert all(done[s] >= n if w else not done[s] for s, (n, w) in enumerate(zip(blocks, targets)))
+
+
+def test_mix_keeps_every_source_within_a_block(docs, texts):
+    mixed = mixing.mix(docs, block=4).persist()
     assert {r.doc_id for r in mixed.select("doc_id").collect()} == set(texts)
     assert max(r["count"] for r in mixed.groupBy("slot").count().collect()) <= 4
     assert mixed.groupBy("doc_id", "pass").count().where("count > 1").count() == 0
+    weights = {r.source: r["count"] ** 0.8 for r in docs.groupBy("source").count().collect()}
+    order, done = sorted((r.slot, r.source) for r in mixed.select("slot", F.coalesce("source", F.lit("-")).alias("source")).distinct().collect()), Counter()
+    assert [slot for slot, _ in order] == list(range(len(order)))
+    for slot, source in order:
+        done[source] += 1
+        assert all(abs(done[s or "-"] - (slot + 1) * w / sum(weights.values())) < 1 for s, w in weights.items())
+    only = mixing.mix(docs, weights={"a": 1.0, "b": 0.0}, block=4)
+    assert {r.source for r in only.select("source").distinct().collect()} == {"a"}
 
 
 def test_neighbours_recall_and_scores(spark):
