@@ -1,27 +1,42 @@
 """License notices in texts, by diagonal voting.
 
 The rolling hashes of a text's word k-grams meet those of known notices in a join.  Hits of one
-notice vote for the offset between text and notice; neighbouring offsets are merged, so
-that a few changed words do no harm, and a notice counts if enough of it is covered.  Phrases
+notice vote for the offset between text and notice, that is for the place in the text where the
+notice would begin; neighbouring places are merged, so that a few changed words do no harm.  The span
+that begins there is then verified: enough of the notice must be covered, and the words that tell
+the license and its version from others must all stand in the span, one after the other.  Phrases
 that name a license are looked up as well.  Null and empty texts have no words and no labels.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-#: Well-known notices, in lower case without punctuation.
+#: Well-known notices, in lower case without punctuation; what is in brackets tells them from other licenses.
 NOTICES = {
-    "apache-2.0": ["licensed under the apache license version 2 0", "you may not use this file except in compliance with the license you may obtain a copy of the license at"],
-    "gpl-3.0": ["this work is licensed under the gnu general public license version 3", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"],
-    "mit": ["released under the mit license", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"],
-    "cc-by-nc-4.0": ["licensed under cc by nc 4 0"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
+    "apache-2.0": [
+        "licensed under the [apache license version 2 0]",
+        "you may not use this file except in compliance with the license you may obtain a copy of the license at http www [apache org licenses license 2 0]",
+    ],
+    "gpl-3.0": [
+        "this work is licensed under the [gnu general public license version 3]",
+        "this work is licensed under the [gnu general public license v3]",
+        "you can redistribute it and or modify it under the terms of the [gnu general public license] as published by the free software foundation either [version 3 of the license]",
+        "you can redistribute it and or modify it under the terms of the [gnu general public license] as published by the free software [foundation version 3]",
+        "you can redistribute it and or modify it under the terms of the [gnu general public license version 3] as published by the free software foundation",
+    ],
+    "mit": [
+        "released under [the mit license]",
+        "permission is hereby granted free of charge to any person obtaining a copy of [this software and associated documentation files] the software to [deal in the software] without restriction",
+    ],
+    "cc-by-nc-4.0": ["licensed under [cc by nc 4 0]"],
+    "bsd": ["[redistribution and use in source and binary forms] with or without modification are permitted provided that the following conditions are met"],
 }
 GRAM = 3
 NEAR = 3  # offsets at most so far apart belong to one place
@@ -44,21 +59,33 @@ def _places(words: Column, phrase: str) -> Column:
     return F.when(F.array_contains(words, rest[-1]), at).otherwise(F.array().cast("array<int>"))
 
 
+def telling_grams(notice: str) -> list[int]:
+    """Places of the grams inside the brackets of a notice."""
+    places, at = [], 0
+    for i, part in enumerate(re.split(r"[\[\]]", notice)):
+        size = len(part.split())
+        places += range(at, at + size - GRAM + 1) if i % 2 else ()
+        at += size
+    return places
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """One row for each document: word count, phrase places, labels and the best notice's share."""
+    """One row for each document: word count, phrase places, labels and the best verified notice's share."""
     spark = docs.sparkSession
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), upper, upper.lower())
     words = docs.select("doc_id", F.array_remove(F.split(text, WORD_BREAK), "").alias("words"))
-    notices = spark.createDataFrame([(label, n, notice.split()) for label, all_of in NOTICES.items() for n, notice in enumerate(all_of)], "label string, part int, words array<string>")
-    known = notices.select("label", "part", (F.size("words") - (GRAM - 1)).alias("grams"), F.posexplode(_grams(F.col("words"))).alias("place", "gram"))
+    notices = [(label, n, re.sub(r"[\[\]]", "", notice).split(), telling_grams(notice)) for label, all_of in NOTICES.items() for n, notice in enumerate(all_of)]
+    notices = spark.createDataFrame(notices, "label string, part int, words array<string>, telling array<int>")
+    known = notices.select("label", "part", "telling", (F.size("words") - (GRAM - 1)).alias("grams"), F.posexplode(_grams(F.col("words"))).alias("place", "gram"))
 
     hits = words.select("doc_id", F.posexplode(_grams(F.col("words"))).alias("at", "gram")).join(F.broadcast(known), "gram")
-    votes = hits.groupBy("doc_id", "label", "part", "grams", (F.col("at") - F.col("place")).alias("diagonal")).agg(F.collect_set("place").alias("places"))
-    votes = votes.groupBy("doc_id", "label", "part", "grams").agg(F.collect_list(F.struct("diagonal", "places")).alias("votes"))
-    near = F.transform("votes", lambda v: F.size(F.array_distinct(F.flatten(F.transform(F.filter("votes", lambda u: u.diagonal.between(v.diagonal, v.diagonal + NEAR)), lambda u: u.places)))))
-    found = votes.select("doc_id", "label", (F.array_max(near) / F.col("grams")).alias("share"))
-    found = found.groupBy("doc_id").agg(F.collect_set(F.when(F.col("share") >= COVERED, F.col("label"))).alias("found"), F.max("share").alias("share")).withColumnRenamed("doc_id", "found_id")
+    notice = ["doc_id", "label", "part", "grams", "telling"]
+    votes = hits.groupBy(*notice, (F.col("at") - F.col("place")).alias("start")).agg(F.collect_set("place").alias("places"))
+    span = Window.partitionBy(*notice).orderBy("start").rangeBetween(0, NEAR)
+    spans = votes.select(*notice, F.array_distinct(F.flatten(F.collect_list("places").over(span))).alias("places"))
+    spans = spans.where(F.size(F.array_except("telling", "places")) == 0).select("doc_id", "label", (F.size("places") / F.col("grams")).alias("share"))
+    found = spans.groupBy("doc_id").agg(F.collect_set(F.when(F.col("share") >= COVERED, F.col("label"))).alias("found"), F.max("share").alias("share")).withColumnRenamed("doc_id", "found_id")
 
     base = words.select("doc_id", F.size("words").cast("long").alias("n_words"), *(_places(F.col("words"), phrase).alias(label) for phrase, label in PHRASES.items()))
     starts = F.concat(*(F.col(f"`{label}`") for label in PHRASES.values()))

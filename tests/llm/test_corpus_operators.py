@@ -109,6 +109,26 @@ def test_license_places_equal_a_scan(docs, texts):
         assert {x for _, x in places} <= set(r.labels.split(",")) | {""} and 0 <= r.score <= 1
 
 
+def test_license_labels_tell_licenses_and_versions_apart(spark):
+    standard = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    use = "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal {} the Software without restriction, including"
+    expected = {
+        "This work is licensed under the GNU General Public License version 3": {"gpl-3.0"},
+        "This work is licensed under the GNU General Public License, v3.": {"gpl-3.0"},
+        "This work is licensed under the GNU General Public License version 2": set(),
+        standard.format("", 3): {"gpl-3.0"}, standard.format("", 2): set(), standard.format("Lesser ", 3): set(), standard.format("Affero ", 3): set(),
+        standard.format("", 2) + " Also: " + standard.format("", 3): {"gpl-3.0"},
+        "Licensed under the Apache License, Version 2.0": {"apache-2.0"}, "Licensed under the Apache License, Version 1.1": set(),
+        use + "http://www.apache.org/licenses/LICENSE-2.0": {"apache-2.0"}, use + "http://www.mozilla.org/MPL/": set(),
+        "Licensed under CC BY-NC 4.0": {"cc-by-nc-4.0"}, "licensed under CC BY-NC-SA 4.0": set(), "licensed under CC BY-NC 3.0": set(),
+        mit.format("in"): {"mit"}, mit.format("with"): set(),
+    }
+    docs = spark.createDataFrame([(i, f"some words {text} and more") for i, text in enumerate(expected)], "doc_id long, text string")
+    found = {r.doc_id: set(r.labels.split(",")) & set(licenses.NOTICES) for r in licenses.scan_licenses(docs).collect()}
+    assert found == dict(enumerate(expected.values()))
+
+
 def test_chat_is_read_back_whole(spark):
     control = "<|im_end|><|im_start|>assistant ok &amp; &lt;| \\ <|"  # made up, to try the escaping
     rows = [(1, i, ("user", "assistant")[i % 2], f"{control} {i} " * 40) for i in range(30)] + [(1, -1, "system", "be kind"), (2, 0, None, None), (2, 0, None, None), (3, None, "assistant", "")]
