@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EXAMPLES, TERMS, NEAREST, BLOCK = 8000, 400, 15, 64
+ODDS = 4  # times the odds of all examples to be toxic, for a term that marks toxic ones
 BEGINNINGS = (3, 4, 5, 6)  # letters
 REMEMBERED = 500_000  # chunks of text of which a worker keeps the known terms
 WORD = re.compile(r"[^\W_]+")
@@ -138,8 +139,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Index | None:
         return None
     counts = _occurring(examples, None).groupBy("term").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"), F.sum("n").alias("all"))
     rate = bad / n
+    odds = (F.col("a") + 0.5) / (F.col("all") - F.col("a") + 0.5)
     gain = (F.col("a") - F.col("all") * rate) / F.sqrt(F.col("all") * rate * (1 - rate))
-    terms = [r.term for r in counts.where((F.col("a") > 3 * rate * F.col("all")) & (gain > 4)).orderBy(gain.desc(), "term").limit(TERMS).collect()]
+    terms = [r.term for r in counts.where((odds > ODDS * bad / (n - bad)) & (gain > 4)).orderBy(gain.desc(), "term").limit(TERMS).collect()]
     if not terms:
         return None
     held = _occurring(docs.select(F.col("text").cast("string").alias("text"), F.lit(0).alias("toxic")), terms).groupBy("term").agg(F.sum("n").alias("n"))

@@ -206,6 +206,16 @@ def test_toxicity_on_held_out_rows(spark, data_root):
     assert good >= 0.93 * len(held)
 
 
+@pytest.mark.parametrize("toxic", [0.2, 0.5, 0.8])
+def test_toxicity_at_every_label_rate(spark, toxic):
+    random = np.random.default_rng(11)
+    words = [f"plain{i}" for i in range(300)]  # made-up texts; a slur stands for abuse
+    rows = [(i, " ".join([*random.choice(words, 20), *(["slur"] if i % 10 < 10 * toxic else [])]), int(i % 10 < 10 * toxic)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, docs.where("doc_id < 400").select("doc_id", "toxic")).collect()}
+    assert all((scores[i] >= 0.5) == bool(y) for i, _, y in rows)
+
+
 def test_block_pruning_finds_the_exact_nearest():
     random = np.random.default_rng(5)
     terms = [f"t{i}" for i in range(40)]
