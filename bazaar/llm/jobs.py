@@ -48,7 +48,7 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages that an earlier one has."""
-    return substrings.without_repeats(_documents(spark, root)).drop("kept_text")
+    return substrings.without_repeats(_documents(spark, root)).drop("kept_text", "text_id")
 
 
 def encoded(docs: DataFrame) -> DataFrame:

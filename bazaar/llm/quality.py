@@ -74,5 +74,7 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that judged() keeps, with the columns of docs."""
-    kept = judged(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    row = F.struct("doc_id", "lang", "source", F.xxhash64("text").alias("text_id"))  # also tells rows without doc_id, or with the same, apart
+    kept = judged(docs.withColumn("doc_id", row)).where("kept").select("doc_id.*").distinct()
+    same = [docs[c].eqNullSafe(kept[c]) for c in ("doc_id", "lang", "source")]
+    return docs.join(kept, [F.xxhash64(docs["text"]) == kept["text_id"], *same], "left_semi")

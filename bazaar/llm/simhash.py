@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.components import component_labels
@@ -87,15 +87,16 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * votes > len(spans), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """doc_id and the fingerprint, as a signed long, of each whole text."""
+def with_fingerprints(docs: DataFrame, shingle: int = 4, row: Column | None = None) -> DataFrame:
+    """doc_id and the fingerprint, as a signed long, of each whole text; with `row`, a long, also that as row_id."""
+    more = [] if row is None else [row.alias("row_id")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(text.as_py(), shingle) for text in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints), *batch.columns[2:]], ["doc_id", "fingerprint", *batch.schema.names[2:]])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more).mapInArrow(run, "doc_id long, fingerprint long" + ", row_id long" * len(more))
 
 
 def near_links(prints: DataFrame, distance: int = LARGEST_DISTANCE) -> DataFrame:
@@ -124,3 +125,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = LARGEST_D
     labels = component_labels(near_links(nodes, distance))
     classes = nodes.join(labels, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The row with the smallest doc_id of each near-duplicate group; one without doc_id only if no row of the group has one.
+
+    Rows are told apart by doc_id and a hash of all columns, so different texts may share a doc_id.
+    """
+    row_id = F.xxhash64(*docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("first_doc"), F.col("row_id").alias("first_row"))
+    nodes = with_fingerprints(docs, row=row_id).groupBy("fingerprint").agg(F.min(row).alias("row"))
+    nodes = nodes.select(F.col("fingerprint").alias("node"), "fingerprint", "row").checkpoint()
+    groups = nodes.join(component_labels(near_links(nodes)), "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("row").alias("row"))
+    rows = docs.withColumn("_row", row_id).join(groups.select("row.*"), F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("_row") == F.col("first_row")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "_row"]).select(*docs.columns)

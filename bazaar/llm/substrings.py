@@ -184,7 +184,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, n_words, n_removed and the kept words, joined by a space (`kept_text`; as it was where nothing went)."""
+    """doc_id, n_words, n_removed and the kept words, joined by a space (`kept_text`; as it was where nothing went); text_id is a hash of the whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,9 +197,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                         keep[cut["first"] : cut["last"] + 1] = False
                     gone = len(words) - int(keep.sum())
                     kept = b" ".join(words if not gone else [w for w, k in zip(words, keep) if k])
-                    rows.append((row["doc_id"], len(words), gone, hashlib.sha256(kept).hexdigest(), kept.decode() if gone else row["text"]))
+                    rows.append((row["doc_id"], len(words), gone, hashlib.sha256(kept).hexdigest(), kept.decode() if gone else row["text"], row["text_id"]))
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema=schema)
 
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string()), ("kept_text", pa.string())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string()), ("kept_text", pa.string()), ("text_id", pa.int64())])
     cuts = repeated_passages(docs)
-    return _texts(docs).join(cuts, ["doc_id", "text_id"], "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    return _texts(docs).join(cuts, ["doc_id", "text_id"], "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string, text_id long")

@@ -16,14 +16,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return simhash.one_of_each_group(docs)
 
 
 def unrepeated_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages that an earlier document has; texts of which nothing is left go."""
-    left = substrings.without_repeats(docs).where("n_words > n_removed or n_words = 0").select(F.col("doc_id").alias("of"), "kept_text").dropDuplicates(["of"])
-    rows = docs.drop("text").join(left, F.col("doc_id") == F.col("of"))
+    left = substrings.without_repeats(docs).where("n_words > n_removed or n_words = 0").select(F.col("doc_id").alias("of"), "text_id", "kept_text").dropDuplicates(["of", "text_id"])
+    rows = docs.withColumn("_text", F.xxhash64("text")).drop("text").join(left, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("_text") == F.col("text_id")))
     return rows.withColumnsRenamed({"kept_text": "text"}).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bazaar.llm import bpe, chat, jobs, licenses, mixing, neighbours, quality, simhash, substrings, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id string"
@@ -227,6 +228,21 @@ def test_block_pruning_finds_the_exact_nearest():
         assert np.allclose(index.nearest(at, w)[1], np.sort(scores)[::-1][: toxicity.NEAREST], atol=1e-6)
 
 
+def test_stages_keep_rows_without_or_with_the_same_doc_id(spark):
+    random = np.random.default_rng(2)
+    text = [" ".join(f"w{x}" for x in random.integers(0, 10**6, 80)) for _ in range(6)]  # made up
+    given = [(None, text[0]), (None, text[1]), (1, text[2]), (1, text[3]), (2, text[4]), (2, text[4]), (None, text[4]), (3, text[5]), (3, "too short")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in given], "doc_id long, text string, lang string, source string, n_chars long")
+    rows = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    good = corpus_pipeline.good_documents(spark, docs, "")
+    assert rows(good) == sorted(given[:-1], key=str)
+    single = corpus_pipeline.one_of_each_group(spark, good, "")
+    expected = sorted({*given[:5], given[7]}, key=str)
+    assert rows(single) == expected
+    assert rows(corpus_pipeline.unrepeated_texts(spark, single, "")) == expected
+    assert {*rows(corpus_pipeline.mixed_sources(spark, single, ""))} == {*expected}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
