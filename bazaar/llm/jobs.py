@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import bpe, licenses, mixing, neighbours, quality, simhash, substrings, toxicity
+from bazaar.llm import alignment, bpe, licenses, mixing, neighbours, packing, quality, simhash, substrings, toxicity, whitening
 
 BYTE_LEVEL_FILE, WORD_LEVEL_FILE = "byte_bpe_50k.json", "word_bpe_49k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 CONTEXT = 1024  # tokens
 
 
@@ -79,3 +80,18 @@ def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
 def quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality.judged(_documents(spark, root))
+
+
+def packing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    return packing.piece_digests(packing.pack(_documents(spark, root), _tokenizer(WORD_LEVEL_FILE)))
+
+
+def whitening_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whitened embeddings, fitted on each distinct vector once."""
+    return whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def alignment_job(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary meet in each document."""
+    return alignment.align(_documents(spark, root), _tokenizer(BYTE_LEVEL_FILE), _tokenizer(PIECE_FILE))
