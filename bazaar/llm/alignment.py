@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import hashlib
 import heapq
-import json
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby, repeat
@@ -36,12 +35,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.bpe import LETTERS
 from bazaar.llm.components import saved
+from bazaar.llm.vocabularies import merge_ranks
 
 BUCKETS = 32  # by the first id; more for corpora whose distinct pairs of one bucket don't fit in memory
 FAN = 64  # runs that a task merges
-RUN_LINKS = 3_000_000  # after which a task writes a run
+RUN_LINKS = 2_000_000  # after which a task writes a run
 BATCH_BYTES = 2_000_000  # of texts that are aligned at once
 ID_BITS, ROW_BITS = 18, 22  # of a token id and of a document's place in a run
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -82,14 +81,7 @@ class Side:
             self.bytes = [bytes([int(self.model.id_to_piece(i)[1:-1], 16)]) if self.model.is_byte(i) else self.model.id_to_piece(i).replace("▁", " ").encode() for i in ids]
             self.encode = lambda texts: self.model.encode(texts, num_threads=1)
         else:
-            with open(path, encoding="utf-8") as file:
-                spec = json.load(file)["model"]
-            of_letter = {ord(letter): b for b, letter in LETTERS.items()}
-            special = {token for token in spec["vocab"] if any(ord(letter) not in of_letter for letter in token)}
-            ranks = {token.translate(of_letter).encode("latin-1"): i for token, i in spec["vocab"].items() if token not in special}
-            order = [spec["vocab"]["".join(pair)] for pair in spec["merges"]]
-            if order != sorted(order):
-                raise ValueError(f"{path} doesn't number its tokens in the order of their merges")
+            ranks = merge_ranks(path)
             self.model = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
             self.bytes = [b""] * (max(ranks.values()) + 1)
             for token, i in ranks.items():
@@ -152,7 +144,7 @@ class Aligned:
         group = np.repeat(np.arange(len(rows)), counts)
         place = np.arange(len(group)) - np.repeat(np.cumsum(counts) - counts, counts)
         first, second = np.divmod(place, self.in_b[small][group])
-        parts = [(rows[group], self.left[(self.a_stops - self.in_a)[small][group] + first], self.right[(self.b_stops - self.in_b)[small][group] + second], np.ones(len(group), np.int64))]
+        parts = [(rows[group], self.left[(self.a_stops - self.in_a)[small][group] + first], self.right[(self.b_stops - self.in_b)[small][group] + second], np.ones(len(group), np.int32))]
         for g in np.nonzero(wide)[0]:
             ids, times = np.unique(self.left[self.a_stops[g] - self.in_a[g] : self.a_stops[g]], return_counts=True)
             others, other_times = np.unique(self.right[self.b_stops[g] - self.in_b[g] : self.b_stops[g]], return_counts=True)
@@ -172,14 +164,18 @@ class _Written(dict):
 WRITTEN = _Written()
 
 
-def _runs(rows: np.ndarray, firsts: np.ndarray, seconds: np.ndarray, times: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+def _keys(rows: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """Bucket of the first id, first id, second id and row in one number."""
+    sides = firsts % BUCKETS << ID_BITS | firsts // BUCKETS
+    return (sides << ID_BITS | seconds) << ROW_BITS | rows
+
+
+def _runs(code: np.ndarray, times: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
     """(bucket, pairs, links) of a run: pairs as (code, documents), links as (place, times), in the order of the pairs."""
-    code = ((firsts % BUCKETS) << ID_BITS | firsts // BUCKETS) << ID_BITS | seconds
-    code = code << ROW_BITS | rows
     order = np.argsort(code)
     code, times = code[order], times[order]
     fresh = np.nonzero(np.diff(code, prepend=-1))[0]
-    times = np.add.reduceat(times, fresh)
+    times = np.add.reduceat(times, fresh, dtype=np.int64)
     code, rows = code[fresh] >> ROW_BITS, code[fresh] & (1 << ROW_BITS) - 1
     cuts = np.searchsorted(code >> 2 * ID_BITS, np.arange(BUCKETS + 1))
     for bucket, (start, stop) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
@@ -242,8 +238,8 @@ def align(docs: DataFrame, first: str, second: str) -> DataFrame:
             digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in found.texts()]
             columns = [np.full(len(ids), number), np.arange(place, place + len(ids)), pa.array(ids, pa.int64()), found.n_a, found.n_b, found.n_groups, found.n_links, digests]
             yield _batch(columns)
-            rows, *links = found.links()
-            held.append((rows + place, *links))
+            rows, firsts, seconds, times = found.links()
+            held.append((_keys(rows + place, firsts, seconds), times))
             place, size = place + len(ids), size + len(rows)
             if size > RUN_LINKS or place > 1 << ROW_BITS - 1:
                 yield _spilled(number, held)

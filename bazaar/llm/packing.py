@@ -17,6 +17,7 @@ like all others.  An empty table has no sequences.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -25,43 +26,41 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.bpe import WORD_SPLIT
 from bazaar.llm.components import saved
+from bazaar.llm.vocabularies import merge_ranks
 
 CONTEXTS = (512, 1024, 2048, 4096)
 SLACK = 16  # tokens of the largest context that may stay empty
 POOL_TOKENS, POOL_DOCUMENTS = 2_000_000, 20_000  # that a task chooses from at a time
 STEP_WINDOWS = 8  # windows of the largest context, or as many tokens in shorter ones, in a step
-REMEMBERED = 500_000  # strings between spaces of which a worker keeps the ids
 PIECES = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long, context int, step_id long"
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.list_(pa.int32())), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("context", pa.int32()), ("step_id", pa.int64())])
-ODD_SPACE = regex.compile(r"[\x1C-\x1F]")  # str.split() takes these for spaces, the tokenizer does not
 
 
 @lru_cache(1)
 def _encoder(path: str):
-    """A function from texts to their packed ids; strings between spaces are encoded once."""
+    """A function from a text to its packed ids.
+
+    A word's end is a mark of its own, which merges with the last letter before all else.
+    """
+    merges = tiktoken.Encoding(path, pat_str=r"[^\x00]+\x00", mergeable_ranks=merge_ranks(path), special_tokens={})
     library = tokenizers.Tokenizer.from_file(path)
     library.no_padding()
     library.no_truncation()
-    special = [token.content for token in library.get_added_tokens_decoder().values()]
-    known: dict[str, bytes] = {}
-
-    def fresh(strings: list[str]) -> list[bytes]:
-        return [np.array(found.ids, np.int32).tobytes() for found in library.encode_batch_fast(strings, add_special_tokens=False)]
+    odd = regex.compile("|".join(["\0", *(regex.escape(token.content) for token in library.get_added_tokens_decoder().values())]))
 
-    def encode(texts: list[str]) -> list[bytes]:
-        whole = [ODD_SPACE.search(text) is not None or any(token in text for token in special) for text in texts]
-        split = [() if odd else text.split() for text, odd in zip(texts, whole)]
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list({string for strings in split for string in strings if string not in known})
-        known.update(zip(new, fresh(new)))
-        return [fresh([text])[0] if odd else b"".join(map(known.__getitem__, strings)) for text, strings, odd in zip(texts, split, whole)]
+    def encode(text: str) -> bytes:
+        if odd.search(text):
+            return np.array(library.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+        words = WORD_SPLIT.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        return np.array(merges.encode_ordinary("\0".join([*words, ""])), np.int32).tobytes()
 
     return encode
 
@@ -171,8 +170,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                for doc_id, ids in zip(batch.column(0).to_pylist(), encode([text or "" for text in batch.column(1).to_pylist()])):
-                    ids = np.frombuffer(ids + end, np.int32)
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    ids = np.frombuffer(encode(text.as_py() or "") + end, np.int32)
                     for start in range(0, len(ids), largest):
                         packer.add(doc_id, start, ids[start : start + largest], len(ids))
                         yield from packer.settled()

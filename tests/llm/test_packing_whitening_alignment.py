@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bazaar.llm import alignment, jobs, packing, whitening
+from bazaar.llm import alignment, bpe, jobs, packing, whitening
 from tests.llm.test_corpus_operators import ODD, SCHEMA
 
 #: Made-up rows: a long word, a text that a tokenizer changes, special strings, and a repeated and a missing id.
@@ -63,7 +63,7 @@ def test_full_pools_are_packed_before_the_end(docs, monkeypatch):
     monkeypatch.setattr(packing, "POOL_TOKENS", 9000)
     packer, found = packing.Packer(0), []
     texts = [r.text or "" for r in docs.select("text").collect()]
-    ids = [np.frombuffer(one, np.int32)[:4096] for one in encode(texts)]
+    ids = [np.frombuffer(one, np.int32)[:4096] for one in map(encode, texts)]
     for i, one in enumerate(ids):
         if len(one):
             packer.add(i, 0, one, len(one))
@@ -118,7 +118,7 @@ def test_alignment_equals_a_scan(docs, monkeypatch, run_links, fan):
     first, second = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (jobs.BYTE_LEVEL_FILE, jobs.PIECE_FILE))
     a, b = tokenizers.Tokenizer.from_file(first), pieces.SentencePieceProcessor(model_file=second)
     a.encode_special_tokens = True
-    letters = {letter: bytes([i]) for i, letter in alignment.LETTERS.items()}
+    letters = {letter: bytes([i]) for i, letter in bpe.LETTERS.items()}
     vocab = {i: b"".join(letters.get(c, b"?") for c in token) for token, i in a.get_vocab().items()}
     texts = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect() if not r.text or len(r.text) < 50_000 or r.doc_id == 13]
 
