@@ -46,49 +46,58 @@ def position_within(partition: list[str], order: list[Column]) -> Column:
     return F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
 
 
+def slice_cuts(df: DataFrame, order: str, slices: int = 64) -> list[int]:
+    """Values of the long column ``order`` that cut the rows into slices of about equal row counts."""
+    found = df.agg(F.percentile_approx(order, [i / slices for i in range(1, slices)])).first()[0]
+    return sorted(set(found or ()))
+
+
 def prefix_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, Column],
-                buckets: int = 64, within: list[Column] | None = None,
-                bounds: tuple[int, int] | None = None) -> DataFrame:
+                within: list[Column] | None = None, cuts: list[int] | None = None,
+                latest: bool = False) -> DataFrame:
     """Add, for each row, the sum of each of ``values`` over the rows with the
-    same ``keys`` that come before it.
+    same ``keys`` that come before it (0 when there is none), or, with
+    ``latest``, the largest value (null when there is none).
 
     Rows are ordered by the long column ``order`` (unique within a key), or,
     when ``within`` is given, by those columns, of which ``order`` must be a
     non-decreasing function (rows tied on ``order`` are then ordered by
     ``within``).  A two-level scan, so that one key holding a large share of
-    the rows is spread over many tasks: rows are cut into ``buckets`` ranges
-    of ``order``; bucket totals are summed per key with map-side combine; a
-    window over the (few) buckets of a key gives each bucket's offset; and a
-    window inside each (key, bucket) adds the rows before it.  ``bounds``
-    (smallest and largest ``order``) may be passed when already known.
+    the rows is spread over many tasks: rows are cut into slices of ``order``
+    with about as many rows each; slice totals are combined per key before they
+    move; a window over the (few) slices of a key gives each slice's offset; and
+    a window inside each (key, slice) adds the rows before it.  ``cuts`` may be
+    passed when already known.
     """
-    if bounds is None:
-        row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-        bounds = (row["lo"] or 0, row["hi"] or 0)
-    lo, hi = bounds
-    width = max(1, (hi - lo) // buckets + 1)
-    tagged = df.withColumn("_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
-    totals = tagged.groupBy(*keys, "_bucket").agg(
-        *[F.sum(v).alias(f"_total_{name}") for name, v in values.items()])
-    over_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+    combine, empty = (F.max, F.lit(None)) if latest else (F.sum, F.lit(0))
+    join = (lambda a, b: F.greatest(a, b)) if latest else (lambda a, b: a + b)
+    if cuts is None:
+        cuts = slice_cuts(df, order)
+    above = [(F.col(order) > cut).cast("int") for cut in cuts]
+    while len(above) > 1:  # added in pairs, which keeps the expression flat
+        above = [sum(above[i + 1:i + 2], above[i]) for i in range(0, len(above), 2)]
+    tagged = df.withColumn("_slice", above[0] if above else F.lit(0))
+    totals = tagged.groupBy(*keys, "_slice").agg(
+        *[combine(v).alias(f"_total_{name}") for name, v in values.items()])
+    over_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bucket", *[
-        F.coalesce(F.sum(f"_total_{name}").over(over_buckets), F.lit(0)).alias(f"_offset_{name}")
+    offsets = totals.select(*keys, "_slice", *[
+        F.coalesce(combine(f"_total_{name}").over(over_slices), empty).alias(f"_offset_{name}")
         for name in values])
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*(within or [F.col(order)])).rowsBetween(
+    inside = Window.partitionBy(*keys, "_slice").orderBy(*(within or [F.col(order)])).rowsBetween(
         Window.unboundedPreceding, -1)
-    joined = tagged.join(offsets, [*keys, "_bucket"])
+    joined = tagged.join(offsets, [*keys, "_slice"])
     for name, v in values.items():
         joined = joined.withColumn(
-            name, F.col(f"_offset_{name}") + F.coalesce(F.sum(v).over(inside), F.lit(0)))
-    return joined.drop("_bucket", *[f"_offset_{name}" for name in values])
+            name, join(F.col(f"_offset_{name}"), F.coalesce(combine(v).over(inside), empty)))
+    return joined.drop("_slice", *[f"_offset_{name}" for name in values])
 
 
 def scalable_position(df: DataFrame, keys: list[str], order: str, within: list[Column],
-                      name: str = "position", buckets: int = 64) -> DataFrame:
+                      name: str = "position") -> DataFrame:
     """1-based position within ``keys`` in the order ``within``, computed with
     ``prefix_sums`` so a key holding a large share of the rows (a very busy
     customer) is numbered by many tasks.  ``order`` is a long column that is
     non-decreasing along ``within``."""
-    counted = prefix_sums(df, keys, order, {"_before": F.lit(1)}, buckets, within)
+    counted = prefix_sums(df, keys, order, {"_before": F.lit(1)}, within)
     return counted.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before")

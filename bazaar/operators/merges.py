@@ -21,6 +21,7 @@ from bazaar.sources.requests import route_requests
 from bazaar.sources.tables import ORDER_STATUSES
 
 MALFORMED = "MALFORMED"
+MOST_UNITS = 2**31 - 1  # of a cart line
 
 
 def _is_object() -> Column:
@@ -267,7 +268,47 @@ def merge_wishlists(parsed: DataFrame, wishlists: DataFrame, products: DataFrame
 # Carts
 
 
-def merge_carts(parsed: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _refuse_too_large(changes: DataFrame) -> DataFrame:
+    """Cart requests with those adds refused (QUANTITY_TOO_LARGE) that would take a line's
+    quantity beyond the column's range; smaller adds after them still count.
+
+    Only lines whose quantities sum to more are folded in order, all others stay as they are."""
+    line = ["user_id", "product_id", "_segment"]
+    counted = changes.filter(F.col("outcome").isin("ADDED", "SET"))
+    large = counted.groupBy(*line).agg(F.sum("qty").alias("_all")).filter(F.col("_all") > MOST_UNITS)
+    start = F.struct(F.lit(0).cast("long").alias("q"), F.array().cast("array<bigint>").alias("refused"))
+
+    def step(so_far: Column, add: Column) -> Column:
+        fits = so_far["q"] + add["qty"] <= MOST_UNITS
+        return F.struct(F.when(fits, so_far["q"] + add["qty"]).otherwise(so_far["q"]).alias("q"),
+                        F.when(fits, so_far["refused"]).otherwise(F.array_append(so_far["refused"], add["seq"])).alias("refused"))
+
+    refused = (counted.join(large, line, "left_semi").groupBy(*line)
+               .agg(F.array_sort(F.collect_list(F.struct("seq", F.col("qty").cast("long").alias("qty")))).alias("_adds"))
+               .select(F.explode(F.aggregate("_adds", start, step)["refused"]).alias("seq"), F.lit(True).alias("_refused")))
+    return (changes.join(refused, "seq", "left")
+            .withColumn("outcome", F.when(F.col("_refused"), "QUANTITY_TOO_LARGE").otherwise(F.col("outcome")))
+            .drop("_refused"))
+
+
+def cart_adds(parsed: DataFrame) -> DataFrame:
+    """The requests that add to carts, with their product_id and quantity (qty)."""
+    return (route_requests(parsed, "POST", "/store/cart")
+            .withColumn("product_id", F.when(_is_object(), J.string("doc", "product_id")))
+            .withColumn("op", F.lit("add"))
+            .withColumn("qty", F.when(J.kind("doc", "quantity").isNull(), F.lit(1))
+                        .otherwise(J.integer("doc", "quantity"))))
+
+
+def _with_stock(reqs: DataFrame, products: DataFrame, stock_at: DataFrame | None) -> DataFrame:
+    """Requests with the stock of their product, null when there is no such product; ``stock_at``
+    (seq, stock) gives it as of each request."""
+    if stock_at is not None:
+        return reqs.join(stock_at.select("seq", F.col("stock").alias("_stock")), "seq", "left")
+    return reqs.join(products.select(F.col("id").alias("product_id"), F.col("stock").alias("_stock")), "product_id", "left")
+
+
+def merge_carts(parsed: DataFrame, products: DataFrame, stock_at: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Carts built from add, set and remove requests (carts start empty).
 
     A line is present after an add and absent after a remove that found it;
@@ -276,11 +317,7 @@ def merge_carts(parsed: DataFrame, products: DataFrame) -> tuple[DataFrame, Data
     removes are accepted exactly when the line is present, and the quantity
     is a running sum of adds that restarts at every accepted set or remove.
     Returns (cart, outcomes)."""
-    adds = (route_requests(parsed, "POST", "/store/cart")
-            .withColumn("product_id", F.when(_is_object(), J.string("doc", "product_id")))
-            .withColumn("op", F.lit("add"))
-            .withColumn("qty", F.when(J.kind("doc", "quantity").isNull(), F.lit(1))
-                        .otherwise(J.integer("doc", "quantity"))))
+    adds = cart_adds(parsed)
     sets = (route_requests(parsed, "PUT", "/store/cart/:a")
             .withColumn("product_id", F.col("param_a")).withColumn("op", F.lit("set"))
             .withColumn("qty", J.integer("doc", "quantity")))
@@ -288,8 +325,7 @@ def merge_carts(parsed: DataFrame, products: DataFrame) -> tuple[DataFrame, Data
                .withColumn("product_id", F.col("param_a")).withColumn("op", F.lit("remove"))
                .withColumn("qty", F.lit(None).cast("int")))
     reqs = adds.unionByName(sets).unionByName(removes).filter(F.col("user_id").isNotNull())
-    stock = products.select(F.col("id").alias("product_id"), F.col("stock").alias("_stock"))
-    reqs = reqs.join(stock, "product_id", "left")
+    reqs = _with_stock(reqs, products, stock_at)
     qty_ok = F.col("qty").isNotNull() & (F.col("qty") >= 1)
     static = (F.when(bad_body(), MALFORMED)
               .when((F.col("op") != "remove") & ~qty_ok, "INVALID_QUANTITY")
@@ -310,6 +346,7 @@ def merge_carts(parsed: DataFrame, products: DataFrame) -> tuple[DataFrame, Data
                          .otherwise("NOT_IN_CART"))
     reset = F.col("outcome").isin("SET", "REMOVED")
     eff = eff.withColumn("_segment", F.sum(F.when(reset, 1).otherwise(0)).over(upto))
+    eff = _refuse_too_large(eff)
     segment = Window.partitionBy("user_id", "product_id", "_segment").orderBy("seq")
     seg_upto = segment.rowsBetween(Window.unboundedPreceding, 0)
     eff = eff.withColumn("_qty_after", F.sum(F.when(F.col("outcome").isin("ADDED", "SET"),
@@ -336,20 +373,24 @@ def merge_carts(parsed: DataFrame, products: DataFrame) -> tuple[DataFrame, Data
 # Back-in-stock sign-ups
 
 
-def subscribe_restock(parsed: DataFrame, products: DataFrame, notifications: DataFrame
-                      ) -> tuple[DataFrame, DataFrame]:
+def restock_signups(parsed: DataFrame) -> DataFrame:
+    """The back-in-stock requests of known callers, with their product_id."""
+    return (route_requests(parsed, "POST", "/products/notify-me")
+            .filter(F.col("user_id").isNotNull())
+            .withColumn("product_id", F.when(_is_object(), J.string("doc", "product_id"))))
+
+
+def subscribe_restock(parsed: DataFrame, products: DataFrame, notifications: DataFrame,
+                      stock_at: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Back-in-stock sign-ups: (outcomes, new_entries).
 
     The first SUBSCRIBED-eligible request of a new (user, product) pair is
     the one that subscribes; later ones and pairs already waiting are
     ALREADY_SUBSCRIBED and change nothing."""
-    reqs = (route_requests(parsed, "POST", "/products/notify-me")
-            .filter(F.col("user_id").isNotNull())
-            .withColumn("product_id", F.when(_is_object(), J.string("doc", "product_id"))))
-    stock = products.select(F.col("id").alias("product_id"), F.col("stock").alias("_stock"))
+    reqs = _with_stock(restock_signups(parsed), products, stock_at)
     waiting = (notifications.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
                .select("user_id", "product_id").distinct().withColumn("_waiting", F.lit(True)))
-    judged = reqs.join(stock, "product_id", "left").join(waiting, ["user_id", "product_id"], "left")
+    judged = reqs.join(waiting, ["user_id", "product_id"], "left")
     static = (F.when(~_is_object(), MALFORMED)
               .when(F.col("product_id").isNull() | (F.col("product_id") == ""), "PRODUCT_REQUIRED")
               .when(F.col("_stock").isNull(), "PRODUCT_NOT_FOUND")
@@ -483,7 +524,8 @@ def merge_addresses(parsed: DataFrame, addresses: DataFrame, orders: DataFrame
     owner check is fixed per request; an address ends at its first accepted
     delete.  Each field takes its last accepted non-null value.  is_default
     is decided by the latest event that touches it: the address's own
-    setting, or any other address of the same user being made default."""
+    setting, or any other address of the same user being made default.
+    Orders with a ``seq`` use their address from that request on."""
     posts = route_requests(parsed, "POST", "/profile/addresses").filter(F.col("user_id").isNotNull())
     puts = route_requests(parsed, "PUT", "/profile/addresses/:a")
     dels = route_requests(parsed, "DELETE", "/profile/addresses/:a")
@@ -508,16 +550,17 @@ def merge_addresses(parsed: DataFrame, addresses: DataFrame, orders: DataFrame
                               F.lit(None).cast("long").alias("_born"))
              .unionByName(created.select(F.col("id").alias("param_a"), F.col("user_id").alias("_owner"),
                                          F.col("seq").alias("_born"))))
-    in_use = orders.select(F.col("address_id").alias("param_a")).distinct() \
-        .withColumn("_used", F.lit(True))
+    since = F.coalesce("seq", F.lit(-1)) if "seq" in orders.columns else F.lit(-1)
+    in_use = orders.groupBy(F.col("address_id").alias("param_a")).agg(F.min(since).alias("_used_from"))
     changes = (puts.withColumn("op", F.lit("update")).unionByName(dels.withColumn("op", F.lit("delete")))
                .join(owner, "param_a", "left").join(in_use, "param_a", "left"))
-    mine = (F.col("_owner").isNotNull() & (F.col("_owner") == F.col("user_id"))
+    # A request without a user is nobody's: the comparison is then null, not false.
+    mine = (F.coalesce(F.col("_owner") == F.col("user_id"), F.lit(False))
             & (F.col("_born").isNull() | (F.col("seq") > F.col("_born"))))
     changes = changes.withColumn(
         "_static", F.when(bad_body(), MALFORMED)
         .when(~mine, "NOT_FOUND")
-        .when((F.col("op") == "delete") & F.col("_used").isNotNull(), "IN_USE"))
+        .when((F.col("op") == "delete") & (F.col("_used_from") < F.col("seq")), "IN_USE"))
     first_delete = (changes.filter(F.col("_static").isNull() & (F.col("op") == "delete"))
                     .groupBy("param_a").agg(F.min("seq").alias("_deleted_at")))
     changes = changes.join(first_delete, "param_a", "left").withColumn(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import orders as O
+from bazaar.operators.changes import replace_products
 from bazaar.session import work_dir
 from bazaar.sources.snapshot import publish, published_tables
 from bazaar.sources.tables import Shop
@@ -140,3 +141,12 @@ def order_outcome_summary_job(spark: SparkSession, root: str) -> DataFrame:
     shop, requests, lines = _orders(spark, root)
     outcomes, _ = O.process_orders(requests, lines, shop.products, shop.shop_users, shop.shop_addresses)
     return O.outcome_summary(outcomes, lines, O.price_lines(lines, shop.products))
+
+
+def stock_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stock of every product before and after each accepted order and replacement."""
+    shop, requests, lines = _orders(spark, root)
+    _, _, changes = replace_products(shop.requests(), shop.products, shop.categories)
+    resets = changes.select("seq", "product_id", F.col("new_stock").alias("stock")).checkpoint()
+    outcomes, accepted = O.process_orders(requests, lines, shop.products, shop.shop_users, shop.shop_addresses, resets)
+    return O.stock_timeline(outcomes, accepted, shop.products, resets)

@@ -18,26 +18,23 @@ from bazaar.sources.tables import SCHEMAS
 LATENESS = "73 hours"  # events may come 72 hours late, and rows at the watermark itself are dropped
 
 
-def view_stream(spark: SparkSession, source: str, max_files: int = 1,
-                file_filter: str | None = None) -> DataFrame:
-    """Raw view events as a stream from the folder ``source`` (optionally only
-    files matching ``file_filter``), files taken in arrival order."""
-    reader = spark.readStream.schema(SCHEMAS["product_views"]).option("maxFilesPerTrigger", max_files)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    return reader.parquet(source)
+def view_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+    """Raw view events as a stream from ``source``, a file or a folder of part files, taken in arrival order."""
+    folder, name = source.rstrip("/").rsplit("/", 1)
+    # As a pattern of one name: file streams take a plain path for a folder.
+    return (spark.readStream.schema(SCHEMAS["product_views"]).option("maxFilesPerTrigger", max_files)
+            .parquet(f"{folder}/{{{name}}}"))
 
 
 def start_view_ingest(spark: SparkSession, source: str, products: DataFrame, users: DataFrame,
-                      sink: str, checkpoint: str, available_now: bool = True,
-                      file_filter: str | None = None) -> StreamingQuery:
+                      sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Stream view events into the view log at ``sink`` (partitioned by
     view_date).  No event is dropped for lateness; ids already in the log are
     skipped, so replayed micro-batches add nothing twice."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         append_view_log(kept_views(batch, products, users), sink)
 
-    writer = (view_stream(spark, source, file_filter=file_filter).writeStream
+    writer = (view_stream(spark, source).writeStream
               .foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -63,13 +60,12 @@ def hourly_view_counts(events: DataFrame, products: DataFrame, users: DataFrame)
 
 
 def start_hourly_counts(spark: SparkSession, source: str, products: DataFrame, users: DataFrame,
-                        sink: str, checkpoint: str, available_now: bool = True,
-                        file_filter: str | None = None) -> StreamingQuery:
+                        sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain hourly counts: each micro-batch writes the windows it updated
     (their full running counts) under sink/batch=<id>; a replayed batch
     rewrites the same folder.  ``read_hourly_counts`` keeps the latest value
     per window."""
-    counts = hourly_view_counts(view_stream(spark, source, file_filter=file_filter),
+    counts = hourly_view_counts(view_stream(spark, source),
                                 products, users)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

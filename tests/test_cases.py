@@ -8,7 +8,9 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from bazaar.functions.ranking import prefix_sums
 from bazaar.operators import catalog, changes, merges, orders, reports, restocks
 from bazaar.sources.requests import parse_requests, route_requests
 from bazaar.sources.tables import SCHEMAS
@@ -283,3 +285,27 @@ def test_sessions_cross_midnight_and_gap_edge(spark):
                                "id string, product_id string, user_id string, viewed_at timestamp")
     got = sorted((r.session_start, r.views) for r in view_sessions(ev).collect())
     assert got == [(times[0], 3), (times[3], 1), (times[4], 1)]
+
+
+def test_cart_quantities_beyond_the_column_are_refused_one_by_one(spark):
+    prods = table(spark, "products", [product("p1", stock=2**31 - 1)])
+    parsed = log(spark, ("POST", "/store/cart", "u1", {"product_id": "p1"}),
+                 ("PUT", "/store/cart/p1", "u1", {"quantity": 2**31 - 3}),
+                 ("POST", "/store/cart", "u1", {"product_id": "p1", "quantity": 5}),
+                 ("POST", "/store/cart", "u1", {"product_id": "p1", "quantity": 2}))
+    cart, outcomes = merges.merge_carts(parsed, prods)
+    assert [r.quantity for r in cart.collect()] == [2**31 - 1]
+    assert {r.seq: r.outcome for r in outcomes.collect()} == {10: "ADDED", 20: "SET", 30: "QUANTITY_TOO_LARGE", 40: "ADDED"}
+
+
+def test_addresses_stay_as_they_are_without_a_caller(spark):
+    parsed = log(spark, ("PUT", "/profile/addresses/a1", None, {"name": "Other"}), ("DELETE", "/profile/addresses/a1", None, None))
+    after, outcomes = merges.merge_addresses(parsed, addresses(spark), table(spark, "shop_orders", []))
+    assert [r.name for r in after.collect()] == ["Home"]
+    assert {r.outcome for r in outcomes.collect()} == {"NOT_FOUND"}
+
+
+def test_prefix_sums_with_an_outlier(spark):
+    rows = [("a", i, 1) for i in range(500)] + [("a", 10**15, 1), ("b", 3, 1)]
+    found = prefix_sums(spark.createDataFrame(rows, "k string, at long, n long").withColumn("n", F.col("n")), ["k"], "at", {"before": F.col("n")})
+    assert {(r.k, r["at"]): r.before for r in found.collect()} == {("a", i): i for i in range(500)} | {("a", 10**15): 500, ("b", 3): 0}

@@ -2,25 +2,33 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from bazaar.functions import groups
 from bazaar.functions import json as J
 from bazaar.operators.keyed import apply_in_order
 from bazaar.operators.orders import allocate
 
 
-def test_updates_of_a_row_whose_key_another_request_claims(spark):
-    rows = [(i, "p", "update", f"k{i}", None, None) for i in range(12)] + [(12, "new", "create", "k5", None, None), (13, "late", "create", "k11", None, None)]
+@pytest.mark.parametrize("one_pass,n", [(groups.ONE_PASS, 1000), (900, 1000), (3, 12)])
+def test_updates_of_a_row_whose_key_another_request_claims(spark, monkeypatch, one_pass, n):
+    """In one pass, split into groups (the many free rows make the batch large), and in rounds."""
+    monkeypatch.setattr(groups, "ONE_PASS", one_pass)
+    rows = [(i, f"p{i // 500}", "update", f"k{i}", None, None) for i in range(n)] + [(n, "new", "create", "k5", None, None), (n + 1, "late", "create", f"k{n - 1}", None, None)]
     requests = spark.createDataFrame(rows, "seq long, entity string, kind string, k1 string, k2 string, refusal string")
-    state = spark.createDataFrame([("p", "k", None)], "entity string, k1 string, k2 string")
+    state = spark.createDataFrame([(f"p{i}", f"k:{i}", None) for i in range(3)], "entity string, k1 string, k2 string")
     found = {r.seq: r.outcome for r in apply_in_order(requests, state).collect()}
-    assert found == {i: "ACCEPTED" for i in range(13)} | {13: "KEY_TAKEN"}
+    assert found == {i: "ACCEPTED" for i in range(n + 1)} | {n + 1: "KEY_TAKEN"}
 
 
-def test_orders_that_each_share_a_product_with_the_next(spark):
-    lines = spark.createDataFrame([(i, f"p{i + j}", 1) for i in range(12) for j in (0, 1)], "seq long, product_id string, quantity int")
-    stock = spark.createDataFrame([(f"p{i}", 1) for i in range(13)], "product_id string, stock int")
-    assert {r.seq: r.accepted for r in allocate(lines, stock).collect()} == {i: i % 2 == 0 for i in range(12)}
+@pytest.mark.parametrize("one_pass,n", [(groups.ONE_PASS, 1000), (2500, 1000), (3, 12)])
+def test_orders_that_each_share_a_product_with_the_next(spark, monkeypatch, one_pass, n):
+    monkeypatch.setattr(groups, "ONE_PASS", one_pass)
+    chains = 1 if one_pass != 2500 else 2  # two chains are too much for one pass together
+    lines = spark.createDataFrame([(c * n + i, f"p{c}:{i + j}", 1) for c in range(chains) for i in range(n) for j in (0, 1)], "seq long, product_id string, quantity int")
+    stock = spark.createDataFrame([(f"p{c}:{i}", 1) for c in range(chains) for i in range(n + 1)], "product_id string, stock int")
+    assert {r.seq: r.accepted for r in allocate(lines, stock).collect()} == {c * n + i: i % 2 == 0 for c in range(chains) for i in range(n)}
 
 
 def test_money_is_rounded_once(spark):

@@ -97,3 +97,13 @@ def test_restock_stream_matches_batch_and_sends_once(spark):
     outbox = RS.read_outbox(spark, out)
     assert sorted(r.notification_id for r in outbox.collect()) == ["n1", "n2"]
     assert outbox.select(*batch.columns).exceptAll(batch).isEmpty()
+
+
+def test_exports_may_be_a_file_or_a_folder_of_parts(spark, sf):
+    views = Shop(spark, sf).product_views
+    base = tempfile.mkdtemp(prefix="run-")
+    views.limit(300).repartition(3).write.parquet(os.path.join(base, "product_views.parquet"))
+    for source, rows in ((os.path.join(base, "product_views.parquet"), 300), (os.path.join(sf, "product_views.parquet"), views.count())):
+        name = f"views_{rows}"
+        VS.view_stream(spark, source).writeStream.format("memory").queryName(name).trigger(availableNow=True).start().awaitTermination()
+        assert spark.table(name).count() == rows
