@@ -198,7 +198,7 @@ def _encoder(path: str):
     merges = Backtracking(spec)
     packed = lambda ids: np.array(ids, np.int32).tobytes()  # a list takes several times the memory
     words = Remembered(lambda word: packed(merges.encode(word)), 100_000)
-    chunks = Remembered(lambda chunk: b"".join(map(words.__getitem__, WORD_SPLIT.findall(chunk))))  # no word has a space
+    chunks = Remembered(lambda chunk: b"".join(map(words.__getitem__, WORD_SPLIT.findall(chunk))), 200_000)  # no word has a space
     special = {t["content"]: packed([t["id"]]) for t in spec["added_tokens"]}
     border = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else regex.compile("((?!))")
 
@@ -216,8 +216,8 @@ def _encoder(path: str):
     return encode
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id and the token ids of each whole text under a vocabulary with word ends."""
+def encode(docs: DataFrame, tokenizer: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the token ids of each whole text under a vocabulary with word ends, and the columns to keep."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = _encoder(tokenizer)
@@ -227,9 +227,11 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
                 rows = [to_ids(text.as_py() or "") for text in part.column(1)]
                 ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, *part.columns[2:]], ["doc_id", "ids", *keep])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>")
+    rows = docs.select("doc_id", F.col("text").cast("string"), *keep)
+    kept = "".join(f", `{field.name}` {field.dataType.simpleString()}" for field in rows.schema.fields[2:])
+    return rows.mapInArrow(run, f"doc_id long, ids array<int>{kept}")
 
 
 @lru_cache(2)

@@ -18,7 +18,7 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -37,7 +37,7 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def token_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Token counts, and which documents are longer than a context."""
-    counts = bpe.count_tokens(_documents(spark, root), _tokenizer(BYTE_LEVEL_FILE))
+    counts = bpe.count_tokens(_documents(spark, root), tokenizer_file(BYTE_LEVEL_FILE))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
 
 
@@ -54,7 +54,7 @@ def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded(docs: DataFrame) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    path = _tokenizer(WORD_LEVEL_FILE)
+    path = tokenizer_file(WORD_LEVEL_FILE)
     both = bpe.decode(bpe.encode(docs, path), path)
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -84,7 +84,7 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
 
 def packing_job(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return packing.piece_digests(packing.pack(_documents(spark, root), _tokenizer(WORD_LEVEL_FILE)))
+    return packing.piece_digests(packing.pack(_documents(spark, root), tokenizer_file(WORD_LEVEL_FILE)))
 
 
 def whitening_job(spark: SparkSession, root: str) -> DataFrame:
@@ -94,4 +94,4 @@ def whitening_job(spark: SparkSession, root: str) -> DataFrame:
 
 def alignment_job(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of the byte-level and the piece vocabulary meet in each document."""
-    return alignment.align(_documents(spark, root), _tokenizer(BYTE_LEVEL_FILE), _tokenizer(PIECE_FILE))
+    return alignment.align(_documents(spark, root), tokenizer_file(BYTE_LEVEL_FILE), tokenizer_file(PIECE_FILE))

@@ -5,9 +5,12 @@ floor(k / w) and must be done by slot ceil((k + 1) / w); the open block with the
 runs first.  So at every slot each source is less than one block from its weight, however long the
 mix is.  Weights are compared as whole numbers without rounding.
 
-The plan has one row for each slot, that is for BLOCK documents.  A slot depends on all slots before
+The plan has one row for each slot, that is for one block.  A slot depends on all slots before
 it, so one task writes the plan, in small parts; documents meet it in a join.
 
+Blocks are single documents up to PLANNED rows and grow with the table up to BLOCK, so that the first
+block of a very small source doesn't draw the mix out.
+
 The mix is as long as it takes to use every document; documents of sources with more weight than rows
 come again, numbered by `pass`.  A null source is a source of its own.  Sources without weight are
 left out.
@@ -27,9 +30,10 @@ from pyspark.sql import functions as F
 
 from bazaar.session import stored
 
-BLOCK = 32  # documents
+BLOCK = 32  # documents at most
 BUCKETS = 1024  # parts that a source is numbered in
 PART = 50_000  # slots that are planned at a time
+PLANNED = 1_000_000  # slots up to which a block is a single document
 
 
 def whole_weights(weights: list[float]) -> list[int]:
@@ -61,7 +65,7 @@ def planned(weights: list[int], blocks: list[int]) -> Iterator[tuple[int, int]]:
         heapq.heappush(later, ((k + 1) * total // weights[s], s, k + 1))
 
 
-def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, exponent: float = 0.8, block: int = BLOCK) -> DataFrame:
+def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, exponent: float = 0.8, block: int | None = None) -> DataFrame:
     """docs with the columns pass, block and slot; by default a source weighs its row count to the power `exponent`."""
     spark = docs.sparkSession
     part = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS))
@@ -69,6 +73,7 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, exponen
     before = F.sum("n").over(Window.partitionBy("of").orderBy("bucket")) - F.col("n")
     counts = counts.select("of", F.col("bucket").alias("of_bucket"), before.alias("before"), F.sum("n").over(Window.partitionBy("of")).alias("rows")).checkpoint()
     sizes = sorted(((r.of, r.rows) for r in counts.select("of", "rows").distinct().collect()), key=str)  # one row a source
+    block = block or max(1, min(BLOCK, sum(n for _, n in sizes) // PLANNED))
     shares = whole_weights([(weights or {}).get(s, 0.0) if weights is not None else n**exponent for s, n in sizes])
     total = sum(shares)
     if not total:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import jobs, mixing, quality, simhash, substrings
+from bazaar.llm import bpe, jobs, mixing, quality, simhash, substrings
 from bazaar.session import work_dir
 
 
@@ -32,8 +32,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the encoded documents."""
-    return jobs.encoded(docs)
+    """Token ids of the documents, with their language and source: doc_id, ids, lang and source."""
+    return bpe.encode(docs, jobs.tokenizer_file(jobs.WORD_LEVEL_FILE), ("lang", "source"))
 
 
 STAGES = [

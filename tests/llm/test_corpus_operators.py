@@ -184,6 +184,25 @@ def test_mix_keeps_every_source_within_a_block(docs, texts):
     assert {r.source for r in only.select("source").distinct().collect()} == {"a"}
 
 
+def test_mix_of_a_large_and_a_tiny_source_stays_short(spark):
+    docs = spark.range(100).selectExpr("id as doc_id", "if(id = 0, 'tiny', 'large') as source")
+    mixed = mixing.mix(docs)
+    assert 100 <= mixed.count() <= 110 and mixed.select("doc_id").distinct().count() == 100
+
+
+def test_pipeline_writes_the_ids_of_whole_clean_texts(spark, tmp_path):
+    """The texts are made up for the test."""
+    random = np.random.default_rng(4)
+    words = ["".join(random.choice(list("abcdefghij"), 6)) for _ in range(3000)]
+    texts = {i: " ".join(random.choice(words, 80)) for i in range(40)}
+    rows = [(i, t, "en", "a", len(t)) for i, t in texts.items()] + [(100, texts[3], "en", "a", 9), (101, "short", "en", "a", 5)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    library = pytest.importorskip("tokenizers").Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_LEVEL_FILE))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.ids for r in found} == {i: library.encode(t, add_special_tokens=False).ids for i, t in texts.items()}
+    assert {(r.lang, r.source) for r in found} == {("en", "a")}
+
+
 def test_neighbours_recall_and_scores(spark):
     random = np.random.default_rng(3)
     x = random.standard_normal((3000, 32)) * random.uniform(0.5, 1, (3000, 1))
