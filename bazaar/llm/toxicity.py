@@ -1,20 +1,22 @@
 """Toxicity by the votes of the nearest labelled texts.
 
-Words and word beginnings that mark toxic examples span a TF-IDF space; document frequencies
-come from all documents.  An inverted index holds the examples' weights in blocks with the largest
-weight of each, so that the search for the exact nearest by cosine skips blocks that
-can't reach the nearest found so far.  Votes weigh by nearness, and the share of toxic votes is
-turned into a probability by what the examples themselves show when left out.
-
-At most EXAMPLES labelled rows are learnt from.  Null and empty texts, and texts without any
-marking word, get the rate of such examples.  Without labels every score is 0.
+All words of the examples, and the beginnings of these words, span a TF-IDF space with document
+frequencies from all documents.  Terms weigh more the more surely they occur with one label only;
+none is left out.  An inverted index finds the exact nearest examples by cosine: postings of rare
+terms are added up in full, those of common terms only in blocks of examples whose largest
+weights can still reach the nearest found so far.  Votes weigh by nearness, and the share of toxic
+votes becomes a probability by what the examples show when left out.  The nearest examples are
+returned as evidence.
+
+At most EXAMPLES labelled rows are learnt from, one per doc_id.  Null and empty texts, and texts
+without any word of the examples, get the rate of such examples and no evidence.  Without labels,
+or with one kind only, every score is 0.  Repeated rows are each scored; other columns are ignored.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,153 +24,202 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXAMPLES, TERMS, NEAREST, BLOCK = 8000, 400, 15, 64
-ODDS = 4  # times the odds of all examples to be toxic, for a term that marks toxic ones
-BEGINNINGS = (3, 4, 5, 6)  # letters
-REMEMBERED = 500_000  # chunks of text of which a worker keeps the known terms
+EXAMPLES, NEAREST, EVIDENCE, BLOCK = 4000, 80, 5, 128
+COMMON = 1 / 16  # of all examples, from which a term's weights are kept by block
+TELLING = 4  # by how much more a term weighs for each unit by which its log odds surely differ from those of all examples
+BEGINNINGS = (4, 5, 6)  # letters
+REMEMBERED = 200_000  # strings between spaces of which a worker keeps the terms
 WORD = re.compile(r"[^\W_]+")
+SCORES = "doc_id long, score double, nearest array<struct<doc_id:long,toxic:int,similarity:double>>"
 
 
-def terms_of(text: str | None) -> Counter:
-    """How often each word and each word beginning (with a hyphen) occurs."""
-    words = Counter(WORD.findall((text or "").lower()))
-    begun: Counter = Counter()
-    for word, n in words.items():
-        for size in BEGINNINGS:
-            if len(word) > size:
-                begun[word[:size] + "-"] += n
-    return words + begun
+def word_terms(word: str) -> list[str]:
+    """A word and its beginnings, which end in a hyphen."""
+    return [word, *(word[:size] + "-" for size in BEGINNINGS if len(word) > size)]
 
 
-class Known(dict):
-    """The known terms in each chunk between spaces, remembered by chunk."""
+class Vocabulary(dict):
+    """The numbers of the terms in each string between spaces, remembered by string."""
 
     def __init__(self, terms: list[str]):
         super().__init__()
-        self.terms = frozenset(terms)
+        self.at = {term: i for i, term in enumerate(terms)}
 
-    def __missing__(self, chunk: str) -> tuple[str, ...]:
+    def __missing__(self, chunk: str) -> tuple[int, ...]:
         if len(self) > REMEMBERED:
             self.clear()
-        found = tuple(t for t, n in terms_of(chunk).items() if t in self.terms for _ in range(n))
+        found = tuple(self.at[t] for word in WORD.findall(chunk) for t in word_terms(word) if t in self.at)
         if len(chunk) < 100:
             self[chunk] = found
         return found
 
-    def count(self, text: str | None) -> Counter:
-        return Counter(itertools.chain.from_iterable(filter(None, map(self.__getitem__, (text or "").lower().split()))))
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of a text, ascending, and how often each occurs."""
+        chunks = (text or "").lower().split()
+        return np.unique(np.fromiter(itertools.chain.from_iterable(map(self.__getitem__, chunks)), np.int64), return_counts=True)
+
+
+def calibrated(shares: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rising shares with the toxic rate around each, by isotonic regression."""
+    steps: list[list[float]] = []  # sum of shares, toxic rows, rows
+    for share in np.unique(shares):
+        same = toxic[shares == share]
+        steps.append([share * len(same), same.sum(), len(same)])
+        while len(steps) > 1 and steps[-2][1] * steps[-1][2] >= steps[-1][1] * steps[-2][2]:
+            last = steps.pop()
+            steps[-1] = [a + b for a, b in zip(steps[-1], last)]
+    x, y, n = np.array(steps).T
+    return x / n, np.maximum.accumulate((y + toxic.mean()) / (n + 1))
 
 
 class Index:
-    def __init__(self, terms: list[str], idf: np.ndarray, rows: list[dict[str, int]], toxic: list[int]):
-        self.at = {term: i for i, term in enumerate(terms)}
-        self.idf = idf
-        vectors = [self.vector(row) for row in rows]
-        bare = [y for v, y in zip(vectors, toxic) if v is None]
+    """Examples as (doc_id, toxic, terms, counts); terms are numbers below the length of idf."""
+
+    def __init__(self, idf: np.ndarray, examples: list[tuple[int, int, np.ndarray, np.ndarray]]):
+        bare = [toxic for _, toxic, at, _ in examples if not len(at)]
         self.bare = (sum(bare) + 0.1) / (len(bare) + 1)
-        full = [(v, y) for v, y in zip(vectors, toxic) if v is not None]
-        self.toxic = np.array([y for _, y in full], float)
-        blocks = -(-max(1, len(full)) // BLOCK)
-        self.weights = np.zeros((len(terms), blocks, BLOCK), np.float32)
-        for i, ((at, w), _) in enumerate(full):
-            self.weights[at, i // BLOCK, i % BLOCK] = w
-        self.largest = self.weights.max(axis=2)
-        shares = np.array([self.share(at, w, skip=i) for i, ((at, w), _) in enumerate(full)])
-        self.steps = np.linspace(0, 1, 6)
-        place = np.digitize(shares, self.steps[1:-1])
-        rates = [(self.toxic[place == b].sum() + (b + 0.5) / 5) / ((place == b).sum() + 1) for b in range(5)]
-        self.rates = np.maximum.accumulate(rates)
-
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray] | None:
-        found = sorted((self.at[t], n) for t, n in counts.items() if t in self.at)
-        if not found:
-            return None
-        at = np.array([i for i, _ in found])
-        weights = (1 + np.log([n for _, n in found])) * self.idf[at]
+        examples = [e for e in examples if len(e[2])]
+        toxic = np.array([e[1] for e in examples])
+        seen, bad = (np.bincount(np.concatenate([e[2] for e in examples if e[1] >= least]), minlength=len(idf)) for least in (0, 1))
+        odds = np.log((bad + 0.5) / (seen - bad + 0.5)) - np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 0.5))
+        doubt = 2 * np.sqrt(1 / (bad + 0.5) + 1 / (seen - bad + 0.5))
+        self.weight = idf * (1 + TELLING * np.maximum(0, np.abs(odds) - doubt))
+        self.dense = np.full(len(idf), -1)
+        common = np.nonzero(seen > COMMON * len(examples))[0]
+        self.dense[common] = np.arange(len(common))
+
+        vectors = [self.vector(at, n) for _, _, at, n in examples]
+        order = self.by_likeness(vectors)
+        self.ids, self.toxic = np.array([examples[i][0] for i in order]), toxic[order]
+        vectors = [vectors[i] for i in order]
+        blocks = -(-len(order) // BLOCK)
+        self.common = np.zeros((blocks, len(common), BLOCK), np.float32)
+        rare = []
+        for i, (at, w) in enumerate(vectors):
+            kept = self.dense[at] >= 0
+            self.common[i // BLOCK, self.dense[at[kept]], i % BLOCK] = w[kept]
+            rare.append((at[~kept], np.full((~kept).sum(), i), w[~kept]))
+        term, example, w = (np.concatenate(x) for x in zip(*rare))
+        by_term = np.argsort(term, kind="stable")
+        self.example, self.posting = example[by_term].astype(np.int32), w[by_term]
+        self.start = np.searchsorted(term[by_term], np.arange(len(idf) + 1))
+        self.largest = np.ascontiguousarray(self.common.max(axis=2).T)
+        self.votes = min(NEAREST, max(15, len(order) // 40))
+        shares = np.array([self.share(*self.nearest(at, w, skip=i)) for i, (at, w) in enumerate(vectors)])
+        self.steps, self.rates = calibrated(shares, self.toxic)
+
+    def by_likeness(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Examples in an order that puts those near the same one of a few together."""
+        near = np.zeros((len(vectors), 8))
+        for j, i in enumerate(np.linspace(0, len(vectors) - 1, 8).astype(int)):
+            pivot = np.zeros(len(self.weight), np.float32)
+            pivot[vectors[i][0]] = vectors[i][1]
+            near[:, j] = [w @ pivot[at] for at, w in vectors]
+        return np.argsort(near.argmax(axis=1), kind="stable")
+
+    def vector(self, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = (1 + np.log(counts)) * self.weight[at]
         return at, (weights / np.linalg.norm(weights)).astype(np.float32)
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The NEAREST examples by cosine, exactly; ties go to the earlier example."""
-        bounds = weights @ self.largest[at]
-        ids, scores = np.empty(0, int), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(scores) == NEAREST and bounds[block] < scores[-1] - 1e-6:
-                break
-            own = weights @ self.weights[at, block]
-            use = np.nonzero(own > 0)[0]
-            use = use[use + block * BLOCK != skip]
-            ids, scores = np.concatenate([ids, use + block * BLOCK]), np.concatenate([scores, own[use]])
-            best = np.lexsort((ids, -scores))[:NEAREST]
-            ids, scores = ids[best], scores[best]
-        return ids, scores
-
-    def share(self, at: np.ndarray, weights: np.ndarray, skip: int = -1) -> float:
-        ids, scores = self.nearest(at, weights, skip)
-        votes = 1 / (1.05 - np.minimum(scores, 1))
-        return float(votes @ self.toxic[ids] / votes.sum()) if len(ids) else 0.0
-
-    def score(self, counts: dict[str, int]) -> float:
-        vector = self.vector(counts)
-        if vector is None:
-            return float(self.bare)
-        share = self.share(*vector)
-        centres = (self.steps[:-1] + self.steps[1:]) / 2
-        return float(np.interp(share, centres, self.rates))
-
-
-def _occurring(docs: DataFrame, known: list[str] | None) -> DataFrame:
-    """term and the number of documents of each batch with it, by label where there is one."""
+        """The places and cosines of the nearest examples, exactly; ties go to the earlier place."""
+        dense = self.dense[at]
+        common, w = dense[dense >= 0], weights[dense >= 0]
+        at, weights = at[dense < 0], weights[dense < 0]
+        sizes = self.start[at + 1] - self.start[at]
+        postings = np.repeat(self.start[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        blocks = len(self.common)
+        scores = np.bincount(self.example[postings], np.repeat(weights, sizes) * self.posting[postings], blocks * BLOCK).astype(float).reshape(blocks, BLOCK)
+        bounds = w @ self.largest[common] + scores.max(axis=1)
+        order, least, seen = np.argsort(-bounds, kind="stable"), 0.0, 0
+        while seen < blocks and bounds[order[seen]] >= least - 1e-6:
+            some = order[seen : seen + 4]
+            scores[some] += w @ self.common[some[:, None], common]
+            if 0 <= skip and skip // BLOCK in some:
+                scores[skip // BLOCK, skip % BLOCK] = 0
+            seen += 4
+            done = scores[order[:seen]].ravel()
+            if len(done) > self.votes:
+                least = np.partition(done, -self.votes)[-self.votes]
+        scores[order[seen:]] = 0
+        scores = scores.ravel()
+        found = np.nonzero((scores >= least) & (scores > 0))[0]
+        found = found[np.argsort(-scores[found], kind="stable")][: self.votes]
+        return found, scores[found]
+
+    def share(self, found: np.ndarray, cosines: np.ndarray) -> float:
+        votes = cosines / (1.05 - np.minimum(cosines, 1))
+        return float(votes @ self.toxic[found] / votes.sum()) if len(found) else 0.0
+
+    def score(self, at: np.ndarray, counts: np.ndarray) -> tuple[float, list[dict]]:
+        """The chance to be toxic, and the nearest examples."""
+        if not len(at):
+            return float(self.bare), []
+        found, cosines = self.nearest(*self.vector(at, counts))
+        evidence = [{"doc_id": int(self.ids[i]), "toxic": int(self.toxic[i]), "similarity": float(c)} for i, c in zip(found[:EVIDENCE], cosines)]
+        return float(np.interp(self.share(found, cosines), self.steps, self.rates)), evidence
+
+
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms = [[t for word in WORD.findall((x.as_py() or "").lower()) for t in word_terms(word)] for x in batch.column(2)]
+        counted = [np.unique(np.array(t, object), return_counts=True) if t else ([], []) for t in terms]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([list(t) for t, _ in counted], pa.list_(pa.string())), pa.array([list(n) for _, n in counted], pa.list_(pa.int64()))], ["doc_id", "toxic", "terms", "counts"])
+
+
+def _document_frequencies(texts: DataFrame, terms: list[str]) -> np.ndarray:
+    """In how many of all texts each term occurs."""
+    held = texts.sparkSession.sparkContext.broadcast(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = terms_of if known is None else Known(known).count
+        vocabulary = Vocabulary(held.value)
+        seen = np.zeros(len(held.value), np.int64)
         for batch in batches:
-            seen: Counter = Counter()
-            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                seen.update((t, toxic) for t in count(text.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in seen], pa.string()), pa.array([y for _, y in seen], pa.int32()), pa.array(seen.values(), pa.int64())], ["term", "toxic", "n"])
-
-    return docs.select("text", F.col("toxic").cast("int")).mapInArrow(run, "term string, toxic int, n long")
-
-
-def fit(docs: DataFrame, labels: DataFrame) -> Index | None:
-    """An index of at most EXAMPLES rows of labels (doc_id, toxic) with their texts."""
-    chosen = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("labelled"), "toxic").dropDuplicates(["labelled"]).orderBy(F.xxhash64("labelled"), "labelled").limit(EXAMPLES)
-    examples = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "toxic").checkpoint()
-    n, bad = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not bad or bad == n:
+            for text in batch.column(0):
+                seen[vocabulary.count(text.as_py())[0]] += 1
+        at = np.nonzero(seen)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["term", "n"])
+
+    found = texts.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()  # a row per term of the examples
+    frequency = np.ones(len(terms))
+    frequency[found["term"].to_numpy()] = found["n"].to_numpy()
+    return frequency
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[str], Index] | None:
+    """The terms and the index of at most EXAMPLES rows of labels (doc_id, toxic) with their texts."""
+    chosen = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["labelled"]).orderBy(F.xxhash64("labelled"), "labelled").limit(EXAMPLES)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    examples = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).groupBy("doc_id").agg(F.first("toxic").alias("toxic"), F.min("text").alias("text"))
+    rows = examples.mapInArrow(_example_terms, "doc_id long, toxic int, terms array<string>, counts array<long>").toArrow().sort_by("doc_id").combine_chunks()
+    toxic = rows["toxic"].to_numpy()
+    if not rows.num_rows or toxic.min() == toxic.max():
         return None
-    counts = _occurring(examples, None).groupBy("term").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"), F.sum("n").alias("all"))
-    rate = bad / n
-    odds = (F.col("a") + 0.5) / (F.col("all") - F.col("a") + 0.5)
-    gain = (F.col("a") - F.col("all") * rate) / F.sqrt(F.col("all") * rate * (1 - rate))
-    terms = [r.term for r in counts.where((odds > ODDS * bad / (n - bad)) & (gain > 4)).orderBy(gain.desc(), "term").limit(TERMS).collect()]
-    if not terms:
+    column = rows["terms"].combine_chunks()
+    coded = column.flatten().dictionary_encode()
+    if not len(coded):
         return None
-    held = _occurring(docs.select(F.col("text").cast("string").alias("text"), F.lit(0).alias("toxic")), terms).groupBy("term").agg(F.sum("n").alias("n"))
-    frequency = {r.term: r.n for r in held.collect()}  # at most TERMS rows
-    idf = np.log(1 + docs.count() / np.array([frequency.get(t, 1) for t in terms], float))
-
-    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Known(terms)
-        for batch in batches:
-            rows = [known.count(x.as_py()) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([list(r.items()) for r in rows], pa.map_(pa.string(), pa.int64()))], ["doc_id", "toxic", "terms"])
-
-    rows = examples.mapInArrow(reduced, "doc_id long, toxic int, terms map<string,long>").orderBy("doc_id").collect()  # at most EXAMPLES rows
-    return Index(terms, idf, [r.terms for r in rows], [r.toxic for r in rows])
+    terms, at = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+    counts = rows["counts"].combine_chunks().flatten().to_numpy()
+    ends = np.cumsum(column.value_lengths().to_numpy())[:-1]
+    idf = np.log(1 + texts.count() / _document_frequencies(texts.select("text"), terms))
+    return terms, Index(idf, list(zip(rows["doc_id"].to_pylist(), toxic.tolist(), np.split(at, ends), np.split(counts, ends))))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id and score (0 to 1) of each whole text."""
-    index = fit(docs, labels)
-    if index is None:
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
-    held = docs.sparkSession.sparkContext.broadcast(index)
+    """doc_id, score (0 to 1) and the nearest examples of each whole text."""
+    fitted = fit(docs, labels)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
+    if fitted is None:
+        return texts.select("doc_id", F.lit(0.0).alias("score"), F.array().cast("array<struct<doc_id:long,toxic:int,similarity:double>>").alias("nearest"))
+    held = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = held.value
-        known = Known(list(index.at))
+        terms, index = held.value
+        vocabulary = Vocabulary(terms)
+        nearest = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([index.score(known.count(x.as_py())) for x in batch.column(1)], pa.float64())], ["doc_id", "score"])
+            scored = [index.score(*vocabulary.count(x.as_py())) for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in scored], pa.float64()), pa.array([e for _, e in scored], nearest)], ["doc_id", "score", "nearest"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
+    return texts.mapInArrow(run, SCORES)

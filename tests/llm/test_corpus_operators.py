@@ -238,13 +238,33 @@ def test_toxicity_at_every_label_rate(spark, toxic):
 
 def test_block_pruning_finds_the_exact_nearest():
     random = np.random.default_rng(5)
-    terms = [f"t{i}" for i in range(40)]
-    rows = [{t: int(random.integers(1, 5)) for t in random.choice(terms, 5, replace=False)} for _ in range(500)]
-    index = toxicity.Index(terms, np.linspace(1, 3, 40), rows, [i % 2 for i in range(500)])
-    for row in rows[:50]:
-        at, w = index.vector(row)
-        scores = w @ index.weights[at].reshape(len(at), -1)
-        assert np.allclose(index.nearest(at, w)[1], np.sort(scores)[::-1][: toxicity.NEAREST], atol=1e-6)
+    counts = np.zeros((900, 400), int)  # made-up texts of common and rare terms
+    for row in counts:
+        row[random.choice(20, 5, replace=False)] = random.integers(1, 5, 5)
+        row[random.choice(np.arange(20, 400), 5, replace=False)] = 1
+    examples = [(i, i % 2, np.nonzero(row)[0], row[row > 0]) for i, row in enumerate(counts)]
+    index = toxicity.Index(np.linspace(1, 3, 400), examples)
+    weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * index.weight
+    weights /= np.linalg.norm(weights, axis=1)[:, None]
+    for i in range(60):
+        found, cosines = index.nearest(*index.vector(*examples[i][2:]))
+        expected = weights @ weights[i]
+        assert np.allclose(cosines, np.sort(expected)[::-1][: index.votes], atol=1e-5)
+        assert np.allclose(expected[index.ids[found]], cosines, atol=1e-5) and index.ids[found[0]] == i
+
+
+def test_toxicity_names_the_nearest_examples(spark):
+    words = [f"word{chr(97 + i % 26)}{i}" for i in range(400)]  # made-up texts; each has a copy
+    random = np.random.default_rng(6)
+    texts = [" ".join(random.choice(words, 30)) for _ in range(100)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(1000 + i, t) for i, t in enumerate(texts)] + [(5000, None), (5001, ""), (5002, "?!"), (5003, "unknown")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("x"))
+    labels = docs.where("doc_id < 100").selectExpr("doc_id", "cast(doc_id % 3 = 0 as int) as toxic")
+    found = {r.doc_id: r for r in toxicity.toxicity_scores(docs, labels).collect()}
+    for i in range(100):
+        best = found[1000 + i].nearest[0]
+        assert (best.doc_id, best.toxic) == (i, int(i % 3 == 0)) and abs(best.similarity - 1) < 1e-5
+    assert all(not found[i].nearest and 0 <= found[i].score < 0.5 for i in (5000, 5001, 5002, 5003))
 
 
 def test_stages_keep_rows_without_or_with_the_same_doc_id(spark):
