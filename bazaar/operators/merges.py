@@ -308,7 +308,8 @@ def _with_stock(reqs: DataFrame, products: DataFrame, stock_at: DataFrame | None
     return reqs.join(products.select(F.col("id").alias("product_id"), F.col("stock").alias("_stock")), "product_id", "left")
 
 
-def merge_carts(parsed: DataFrame, products: DataFrame, stock_at: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def merge_carts(parsed: DataFrame, products: DataFrame, stock_at: DataFrame | None = None,
+                created_seq: bool = False) -> tuple[DataFrame, DataFrame]:
     """Carts built from add, set and remove requests (carts start empty).
 
     A line is present after an add and absent after a remove that found it;
@@ -316,7 +317,8 @@ def merge_carts(parsed: DataFrame, products: DataFrame, stock_at: DataFrame | No
     last add/remove before it (``last`` over the line's requests), sets and
     removes are accepted exactly when the line is present, and the quantity
     is a running sum of adds that restarts at every accepted set or remove.
-    Returns (cart, outcomes)."""
+    Returns (cart, outcomes); with ``created_seq`` the cart also names the
+    request that created each line."""
     adds = cart_adds(parsed)
     sets = (route_requests(parsed, "PUT", "/store/cart/:a")
             .withColumn("product_id", F.col("param_a")).withColumn("op", F.lit("set"))
@@ -356,12 +358,13 @@ def merge_carts(parsed: DataFrame, products: DataFrame, stock_at: DataFrame | No
              .agg(F.max_by(F.struct(F.col("_qty_after").alias("q"),
                                     F.col("outcome").alias("o")), "seq").alias("_last"),
                   F.max_by("request_ts", F.when(created, F.col("seq"))).alias("created_at"),
+                  F.max(F.when(created, F.col("seq"))).alias("created_seq"),
                   F.max(F.when(F.col("op").isin("add", "remove"), F.col("seq"))).alias("_p_seq"),
                   F.max_by("op", F.when(F.col("op").isin("add", "remove"), F.col("seq")))
                   .alias("_p_op")))
     cart = (final.filter(F.col("_p_op") == "add")
             .select("user_id", "product_id", F.col("_last.q").cast("int").alias("quantity"),
-                    "created_at"))
+                    "created_at", *(["created_seq"] if created_seq else [])))
     outcomes = (eff.select("seq", "user_id", "product_id", "outcome")
                 .unionByName(reqs.filter(F.col("_static").isNotNull())
                              .select("seq", "user_id", "product_id",

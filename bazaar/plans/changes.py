@@ -104,6 +104,16 @@ def delete_users_and_orders_job(spark: SparkSession, root: str) -> DataFrame:
     return outcomes
 
 
+def merge_duplicate_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose emails differ only in case or outer white space folded into
+    one; the changed tables and the mapping of ids are published together."""
+    from bazaar.operators.integrity import BELONGINGS, merge_duplicate_accounts
+    shop = Shop(spark, root)
+    report, mapping, after = merge_duplicate_accounts(shop.once("shop_users"), {name: shop.once(name) for name in BELONGINGS.values()})
+    _publish(spark, "merged-accounts", {**after, "merged_accounts": mapping})
+    return report
+
+
 def import_users_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.merges import import_users
     shop, parsed = _shop(spark, root)

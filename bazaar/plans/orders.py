@@ -3,12 +3,19 @@ against the exported tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import orders as O
+from bazaar.operators.catalog import search_term_report
 from bazaar.operators.changes import replace_products
+from bazaar.operators.customers import abandoned_carts
+from bazaar.operators.demand import forecast_product_demand
+from bazaar.operators.merges import merge_carts
 from bazaar.session import work_dir
+from bazaar.sources.requests import form_param, route_requests
 from bazaar.sources.snapshot import publish, published_tables
 from bazaar.sources.tables import Shop
 
@@ -150,3 +157,32 @@ def stock_timeline_job(spark: SparkSession, root: str) -> DataFrame:
     resets = changes.select("seq", "product_id", F.col("new_stock").alias("stock")).checkpoint()
     outcomes, accepted = O.process_orders(requests, lines, shop.products, shop.shop_users, shop.shop_addresses, resets)
     return O.stock_timeline(outcomes, accepted, shop.products, resets)
+
+
+def _purchases(spark: SparkSession, root: str) -> tuple[Shop, DataFrame]:
+    shop, requests, lines = _orders(spark, root)
+    return shop, O.checkout_purchases(requests, lines, shop.products, shop.shop_users, shop.shop_addresses).checkpoint()
+
+
+def abandoned_carts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who left products in their cart without ordering them."""
+    shop, purchases = _purchases(spark, root)
+    cart, _ = merge_carts(shop.requests(), shop.products, created_seq=True)
+    return abandoned_carts(cart, purchases, shop.products, shop.shop_users)
+
+
+def search_term_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Searches, searchers, matching products and later buyers of every search term."""
+    shop, purchases = _purchases(spark, root)
+    searches = (route_requests(shop.requests(), "GET", "/products/search")
+                .select("seq", "user_id", form_param("query", "query").alias("term")))
+    return search_term_report(searches, purchases, shop.products, shop.categories)
+
+
+def forecast_product_demand_job(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 5, 1)) -> DataFrame:
+    """Expected units of every product in the month from ``as_of``; the error beside
+    that of a simple average is written alongside."""
+    shop = Shop(spark, root)
+    forecast, errors = forecast_product_demand(shop.products, shop.once("order_items"), shop.once("shop_orders"), as_of)
+    publish({"forecast": forecast, "errors": errors}, work_dir(spark, "demand-forecast"), as_of.isoformat())
+    return forecast

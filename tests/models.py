@@ -236,7 +236,8 @@ def allocate_stock(root):
 # ---------------------------------------------------------------------------
 # Carts and wishlists
 
-def carts(root):
+def carts(root, created=None):
+    """Final carts; ``created`` is filled with the seq of the request that made each line."""
     products = {p["id"]: p["stock"] for p in rows(root, "products")}
     cart = {}
     for r in requests(root):
@@ -255,6 +256,8 @@ def carts(root):
                 cart[key][0] += q
             else:
                 cart[key] = [q, r["request_ts"]]
+                if created is not None:
+                    created[key] = r["seq"]
         elif r["method"] == "PUT" and r["route"] == "/store/cart/:a":
             if r["bad_body"]:
                 continue
