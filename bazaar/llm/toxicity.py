@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EXAMPLES, NEAREST, EVIDENCE, BLOCK = 4000, 80, 5, 128
+FIRST = 3  # blocks that are looked through before others are ruled out, beside those that the votes fill
+TOGETHER = 128  # texts that are compared with the examples at once
 COMMON = 1 / 16  # of all examples, from which a term's weights are kept by block
 TELLING = 4  # by how much more a term weighs for each unit by which its log odds surely differ from those of all examples
 BEGINNINGS = (4, 5, 6)  # letters
@@ -53,6 +55,10 @@ class Vocabulary(dict):
             self[chunk] = found
         return found
 
+    def present(self, text: str | None) -> list[int]:
+        """The known terms of a text, each once."""
+        return list(set().union(*map(self.__getitem__, set((text or "").lower().split()))))
+
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The known terms of a text, ascending, and how often each occurs."""
         chunks = (text or "").lower().split()
@@ -103,9 +109,10 @@ class Index:
         by_term = np.argsort(term, kind="stable")
         self.example, self.posting = example[by_term].astype(np.int32), w[by_term]
         self.start = np.searchsorted(term[by_term], np.arange(len(idf) + 1))
-        self.largest = np.ascontiguousarray(self.common.max(axis=2).T)
+        self.largest = self.common.max(axis=2).T.copy()
         self.votes = min(NEAREST, max(15, len(order) // 40))
-        shares = np.array([self.share(*self.nearest(at, w, skip=i)) for i, (at, w) in enumerate(vectors)])
+        left_out = (self.nearest(vectors[i : i + TOGETHER], np.arange(i, min(i + TOGETHER, len(vectors)))) for i in range(0, len(vectors), TOGETHER))
+        shares = np.array([self.share(*found) for some in left_out for found in some])
         self.steps, self.rates = calibrated(shares, self.toxic)
 
     def by_likeness(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -121,43 +128,59 @@ class Index:
         weights = (1 + np.log(counts)) * self.weight[at]
         return at, (weights / np.linalg.norm(weights)).astype(np.float32)
 
-    def nearest(self, at: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The places and cosines of the nearest examples, exactly; ties go to the earlier place."""
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], skip: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The places and cosines of each vector's nearest examples, exactly; ties go to the earlier place.
+
+        Vectors that need the same block are multiplied with it together.  skip has one place for each
+        vector that may not be found.
+        """
+        blocks, size = len(self.common), len(vectors)
+        owner = np.repeat(np.arange(size), [len(at) for at, _ in vectors])
+        at, weights = (np.concatenate(x) for x in zip(*vectors))
         dense = self.dense[at]
-        common, w = dense[dense >= 0], weights[dense >= 0]
-        at, weights = at[dense < 0], weights[dense < 0]
+        query = np.zeros((size, self.common.shape[1]), np.float32)
+        query[owner[dense >= 0], dense[dense >= 0]] = weights[dense >= 0]
+        owner, at, weights = (x[dense < 0] for x in (owner, at, weights))
         sizes = self.start[at + 1] - self.start[at]
         postings = np.repeat(self.start[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        blocks = len(self.common)
-        scores = np.bincount(self.example[postings], np.repeat(weights, sizes) * self.posting[postings], blocks * BLOCK).astype(float).reshape(blocks, BLOCK)
-        bounds = w @ self.largest[common] + scores.max(axis=1)
-        order, least, seen = np.argsort(-bounds, kind="stable"), 0.0, 0
-        while seen < blocks and bounds[order[seen]] >= least - 1e-6:
-            some = order[seen : seen + 4]
-            scores[some] += w @ self.common[some[:, None], common]
-            if 0 <= skip and skip // BLOCK in some:
-                scores[skip // BLOCK, skip % BLOCK] = 0
-            seen += 4
-            done = scores[order[:seen]].ravel()
-            if len(done) > self.votes:
-                least = np.partition(done, -self.votes)[-self.votes]
-        scores[order[seen:]] = 0
-        scores = scores.ravel()
-        found = np.nonzero((scores >= least) & (scores > 0))[0]
-        found = found[np.argsort(-scores[found], kind="stable")][: self.votes]
-        return found, scores[found]
+        places = np.repeat(owner * blocks * BLOCK, sizes) + self.example[postings]
+        scores = np.bincount(places, np.repeat(weights, sizes) * self.posting[postings], size * blocks * BLOCK).reshape(size, blocks, BLOCK)
+
+        bounds = query @ self.largest + scores.max(axis=2)
+        first = min(blocks, self.votes // BLOCK + FIRST)
+        wanted = np.zeros((size, blocks), bool)
+        np.put_along_axis(wanted, np.argpartition(-bounds, first - 1, axis=1)[:, :first], True, axis=1)
+        done = np.zeros_like(wanted)
+        for _ in range(2):  # the likeliest blocks, then all that can still hold a nearer example
+            for block in np.nonzero(wanted.any(axis=0))[0]:
+                rows = np.nonzero(wanted[:, block])[0]
+                scores[rows, block] += query[rows] @ self.common[block]
+            done |= wanted
+            if skip is not None:
+                scores[np.arange(size), skip // BLOCK, skip % BLOCK] = 0
+            ranked = np.where(done[:, :, None], scores, 0).reshape(size, -1)
+            least = np.partition(ranked, -self.votes, axis=1)[:, -self.votes]
+            wanted = ~done & (bounds >= least[:, None] - 1e-6)
+        out = []
+        for row, low in zip(ranked, least):
+            found = np.nonzero((row >= low) & (row > 0))[0]
+            found = found[np.argsort(-row[found], kind="stable")][: self.votes]
+            out.append((found, row[found]))
+        return out
 
     def share(self, found: np.ndarray, cosines: np.ndarray) -> float:
         votes = cosines / (1.05 - np.minimum(cosines, 1))
         return float(votes @ self.toxic[found] / votes.sum()) if len(found) else 0.0
 
-    def score(self, at: np.ndarray, counts: np.ndarray) -> tuple[float, list[dict]]:
-        """The chance to be toxic, and the nearest examples."""
-        if not len(at):
-            return float(self.bare), []
-        found, cosines = self.nearest(*self.vector(at, counts))
-        evidence = [{"doc_id": int(self.ids[i]), "toxic": int(self.toxic[i]), "similarity": float(c)} for i, c in zip(found[:EVIDENCE], cosines)]
-        return float(np.interp(self.share(found, cosines), self.steps, self.rates)), evidence
+    def score(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[dict]]]:
+        """The chance to be toxic, and the nearest examples, of each text's terms and counts."""
+        out = [(float(self.bare), [])] * len(texts)
+        known = [i for i, (at, _) in enumerate(texts) if len(at)]
+        for some in (known[i : i + TOGETHER] for i in range(0, len(known), TOGETHER)):
+            for i, (found, cosines) in zip(some, self.nearest([self.vector(*texts[i]) for i in some])):
+                evidence = [{"doc_id": int(self.ids[j]), "toxic": int(self.toxic[j]), "similarity": float(c)} for j, c in zip(found[:EVIDENCE], cosines)]
+                out[i] = float(np.interp(self.share(found, cosines), self.steps, self.rates)), evidence
+        return out
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +199,7 @@ def _document_frequencies(texts: DataFrame, terms: list[str]) -> np.ndarray:
         seen = np.zeros(len(held.value), np.int64)
         for batch in batches:
             for text in batch.column(0):
-                seen[vocabulary.count(text.as_py())[0]] += 1
+                seen[vocabulary.present(text.as_py())] += 1
         at = np.nonzero(seen)[0]
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["term", "n"])
 
@@ -219,7 +242,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         vocabulary = Vocabulary(terms)
         nearest = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
         for batch in batches:
-            scored = [index.score(*vocabulary.count(x.as_py())) for x in batch.column(1)]
+            scored = index.score([vocabulary.count(x.as_py()) for x in batch.column(1)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in scored], pa.float64()), pa.array([e for _, e in scored], nearest)], ["doc_id", "score", "nearest"])
 
     return texts.mapInArrow(run, SCORES)

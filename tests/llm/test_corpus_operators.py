@@ -246,8 +246,7 @@ def test_block_pruning_finds_the_exact_nearest():
     index = toxicity.Index(np.linspace(1, 3, 400), examples)
     weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * index.weight
     weights /= np.linalg.norm(weights, axis=1)[:, None]
-    for i in range(60):
-        found, cosines = index.nearest(*index.vector(*examples[i][2:]))
+    for i, (found, cosines) in enumerate(index.nearest([index.vector(*e[2:]) for e in examples[:60]])):
         expected = weights @ weights[i]
         assert np.allclose(cosines, np.sort(expected)[::-1][: index.votes], atol=1e-5)
         assert np.allclose(expected[index.ids[found]], cosines, atol=1e-5) and index.ids[found[0]] == i
