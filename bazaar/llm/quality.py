@@ -1,9 +1,14 @@
 """Quality rules whose limits follow each language and source.
 
 Every text gets a few measures by DataFrame functions alone.  Quantile sketches of them, merged
-per language and source, give the limits; a join brings these to the documents.  Null and
-empty texts have zero for every measure and fail the least length.  Null languages or sources
-form groups of their own.
+per language and source, per language and over all, say how much of each is usual; a join brings
+that to the documents.  A group of few documents goes by its language, and a language of few by all.
+A text fails when it has more than is usual by more than chance explains for its length, so a single
+sign in a short text does no harm, and very long texts are held to the usual share.
+
+Null and empty texts have zero for every measure and fail the least length.  Null languages or sources
+form groups of their own.  Repeated rows are each judged; columns other than doc_id, text, lang and
+source are ignored.
 """
 
 from __future__ import annotations
@@ -14,9 +19,11 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
-#: Measures with a limit, and what a text may always have of them.
-MEASURES = {"symbol_share": 0.15, "mark_share": 0.15, "repeat_share": 0.1, "line_share": 0.1}
-SPREADS = 3.0  # from the median to the 90th percentile, at most the slack above
+#: Counts with a limit: what each is a share of, and how many come with a single event (a repeated window has six words).
+MEASURES = {"n_symbols": ("n_words", 1), "n_marks": ("n_words", 1), "n_repeat_words": ("n_words", 6), "n_dup_lines": ("n_lines", 1)}
+UPPER, SPREADS = 0.85, 2.0  # usual is up to so many times the way from the median to this quantile
+CHANCE = 3.0  # standard deviations
+LEAST_GROUP = 30  # documents that can tell what is usual
 
 
 def let(value: Column, body) -> Column:
@@ -31,13 +38,16 @@ def words_of(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words inside three-word windows that the text has more than once.
 
-    A window's hash and place share one long, so that one sort brings equal windows together.
+    A window's hash and place share one long, so that one sort brings equal windows together.  The
+    words of neighbours are compared, as little of the hash is left in very long texts.
     """
     def places(words: Column, room: Column) -> Column:
         stamp = lambda x, i: let(F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)), lambda h: h - F.pmod(h, room) + i)
         windows = F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), stamp))
         key = lambda x: x - F.pmod(x, room)
-        twice = lambda found: F.filter(found, lambda x, i: F.coalesce(key(x) == key(F.get(found, i + 1)), F.lit(False)) | F.coalesce(key(x) == key(F.get(found, i - 1)), F.lit(False)))
+        word = lambda x, j: F.get(words, (F.pmod(x, room) + j).cast("int"))
+        same = lambda x, y: F.coalesce((key(x) == key(y)) & (word(x, 0) == word(y, 0)) & (word(x, 1) == word(y, 1)) & (word(x, 2) == word(y, 2)), F.lit(False))
+        twice = lambda found: F.filter(found, lambda x, i: same(x, F.get(found, i + 1)) | same(x, F.get(found, i - 1)))
         return F.sort_array(F.transform(let(windows, twice), lambda x: F.pmod(x, room)))
 
     room = F.pow(F.lit(2.0), F.ceil(F.log2(F.size(words) + 2.0))).cast("long")
@@ -57,19 +67,32 @@ def measured(docs: DataFrame) -> DataFrame:
     )
 
 
+def usual_shares(table: DataFrame) -> DataFrame:
+    """For each of_lang and of_source, the usual share of every measure, from the narrowest group that is large enough."""
+    share = lambda m, of: F.col(m) / F.greatest(of, F.lit(1))
+    sketches = table.select("lang", "source", *(share(m, of).alias(m) for m, (of, _) in MEASURES.items())).rollup("lang", "source").agg(
+        F.grouping_id().alias("width"), F.count("*").alias("n"), *(F.percentile_approx(m, [0.5, UPPER], 1000).alias(m) for m in MEASURES))
+    usual = F.struct(*((F.col(m)[0] + SPREADS * (F.col(m)[1] - F.col(m)[0])).alias(m) for m in MEASURES))
+    group = lambda width, lang, source: F.struct(F.lit(width).cast("long").alias("width"), lang.alias("lang"), source.alias("source"))
+    lang, source, none = F.col("lang"), F.col("source"), F.lit(None).cast("string")
+    found = sketches.select(F.struct("width", "lang", "source").alias("found"), "n", usual.alias("usual"))
+    wider = sketches.where("width = 0").select(lang.alias("of_lang"), source.alias("of_source"), F.explode(F.array(group(0, lang, source), group(1, lang, none), group(3, none, none))).alias("asked"))
+    met = wider.join(found, F.col("asked").eqNullSafe(F.col("found")))
+    narrowest = F.when(F.col("n") >= LEAST_GROUP, F.col("found.width")).otherwise(7 - F.col("found.width"))
+    return met.groupBy("of_lang", "of_source").agg(F.min_by("usual", narrowest).alias("usual"))
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """One row for each document: its counts, base_failed, and kept."""
-    n = F.greatest("n_words", F.lit(1))
-    table = measured(docs).select("*", (F.col("n_symbols") / n).alias("symbol_share"), (F.col("n_marks") / n).alias("mark_share"), (F.col("n_repeat_words") / n).alias("repeat_share"), (F.col("n_dup_lines") / F.col("n_lines")).alias("line_share")).checkpoint()
-    limits = table.groupBy("lang", "source").agg(*(F.percentile_approx(m, [0.5, 0.9], 1000).alias(m) for m in MEASURES))
-    limit = lambda m, slack: F.col(m)[0] + F.least(SPREADS * (F.col(m)[1] - F.col(m)[0]), F.lit(slack)) + slack
-    limits = limits.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *(limit(m, slack).alias(f"{m}_limit") for m, slack in MEASURES.items()))
-    rows = table.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    table = measured(docs).withColumn("base_failed", failed).checkpoint()
+    usual = usual_shares(table.where("not base_failed").withColumn("lang", F.col("lang").cast("string")).withColumn("source", F.col("source").cast("string")))
+    rows = table.join(usual, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     over = F.lit(False)
-    for m in MEASURES:
-        over = over | (F.col(m) > F.col(f"{m}_limit"))
-    return rows.select(*table.columns[:8], failed.alias("base_failed"), (~failed & ~over).alias("kept"))
+    for m, (of, at_once) in MEASURES.items():
+        expected = F.col(f"usual.{m}") * F.col(of)
+        over = over | (F.col(m) > expected + CHANCE * at_once * F.sqrt(expected / at_once + 1))
+    return rows.select(*table.columns[:8], "base_failed", (~F.col("base_failed") & ~F.coalesce(over, F.lit(False))).alias("kept"))
 
 
 def good_documents(docs: DataFrame) -> DataFrame:

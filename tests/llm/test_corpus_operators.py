@@ -101,6 +101,26 @@ def test_quality_counts_equal_a_scan(docs, texts):
         assert r.base_failed == (len(words) < 50 or 2 * repeated > len(words)) and not (r.base_failed and r.kept)
 
 
+def test_quality_verdicts_follow_each_group(spark):
+    """Made-up texts: code has a # in every tenth word, prose none; rare groups go by their language."""
+    def text(i, signs, n=300):
+        return " ".join(f"w{i}x{j}" + "#" * (j < signs) for j in range(n))
+
+    rows = [(i, text(i, 30 + i % 5), "en", "code") for i in range(60)] + [(100 + i, text(i, i % 2), "en", "prose") for i in range(80)]
+    rows += [(200, text(200, 35), "en", "code"), (201, text(201, 35), "en", "prose"), (202, text(202, 150), "en", "code"), (203, text(203, 2), "en", "tiny"), (204, text(204, 290), "en", "tiny"), (205, text(205, 0), None, None), (206, text(206, 290), None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("usual", F.lit("x")).withColumn("n", F.lit(1))
+    gone = {r.doc_id for r in quality.judged(docs).collect() if not r.kept}
+    assert gone == {201, 202, 204, 206}
+
+
+def test_quality_keeps_good_documents(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    found = [(labels.get(r.doc_id), r.kept) for r in jobs.quality_job(spark, folder).collect() if r.n_words >= 50]
+    good, bad = ([kept for label, kept in found if label == wanted] for wanted in (1, 0))
+    assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.05 * len(bad)
+
+
 def test_license_places_equal_a_scan(docs, texts):
     for r in licenses.scan_licenses(docs).collect():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[r.doc_id]))
