@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 BUDGET, HISTORY = 2048, 256
+MARKS = 6  # tokens of a turn beside its text
 
 
 def escaped(text: Column) -> Column:
@@ -28,17 +29,24 @@ def unescaped(text: Column) -> Column:
 
 
 def turn_tokens(text: Column) -> Column:
-    """About as many tokens as byte-pair vocabularies give: one for four characters, and the marks."""
-    return F.ceil(F.length(text) / 4) + 5
+    """An upper estimate of the tokens of a turn's escaped text and its marks, for byte-pair vocabularies.
+
+    Two letters or spaces count as one token, every byte of other characters as one.
+    """
+    letters = " ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    others = F.octet_length(F.translate(text, letters, ""))
+    return others + F.ceil((F.octet_length(text) - others) / 2) + MARKS
 
 
-def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: Column | None = None) -> DataFrame:
     """conv_id, window, formatted, new_from (where what isn't repeated begins) and loss spans.
 
-    A span has the first character (from 1) and the length of one assistant text in `formatted`.
+    tokens is the size of each row's turn by the tokenizer in use, marks included; without it, or where it is
+    null, turn_tokens estimates the size.  A span has the first character (from 1) and the length of one assistant text in `formatted`.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), turn_tokens(text).alias("tokens"))
+    estimate = turn_tokens(escaped(text))
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), (estimate if tokens is None else F.coalesce(tokens, estimate)).cast("long").alias("tokens"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select("*", F.row_number().over(order).alias("place"), F.sum("tokens").over(running).alias("upto"))

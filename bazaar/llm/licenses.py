@@ -18,26 +18,60 @@ from pyspark.sql import functions as F
 
 WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+#: Licenses whose name and version stand in a common form of words.
+GNU = {
+    "gpl-2.0": ("gnu general public license", "2"), "gpl-3.0": ("gnu general public license", "3"),
+    "lgpl-2.0": ("gnu library general public license", "2"), "lgpl-2.1": ("gnu lesser general public license", "2 1"),
+    "lgpl-3.0": ("gnu lesser general public license", "3"), "agpl-3.0": ("gnu affero general public license", "3"),
+}
+GNU_FORMS = [
+    "this work is licensed under the [{name} version {version}]",
+    "this work is licensed under the [{name} v{version}]",
+    "you can redistribute it and or modify it under the terms of the [{name}] as published by the free software foundation either [version {version} of the license]",
+    "you can redistribute it and or modify it under the terms of the [{name}] as published by the free software [foundation version {version}]",
+    "you can redistribute it and or modify it under the terms of the [{name} version {version}] as published by the free software foundation",
+]
+CREATIVE_COMMONS = {
+    "by": "attribution", "by-sa": "attribution sharealike", "by-nc": "attribution noncommercial", "by-nd": "attribution noderivatives",
+    "by-nc-sa": "attribution noncommercial sharealike", "by-nc-nd": "attribution noncommercial noderivatives",
+}
 #: Well-known notices, in lower case without punctuation; what is in brackets tells them from other licenses.
 NOTICES = {
+    "apache-1.1": ["licensed under the [apache license version 1 1]"],
     "apache-2.0": [
         "licensed under the [apache license version 2 0]",
         "you may not use this file except in compliance with the license you may obtain a copy of the license at http www [apache org licenses license 2 0]",
     ],
-    "gpl-3.0": [
-        "this work is licensed under the [gnu general public license version 3]",
-        "this work is licensed under the [gnu general public license v3]",
-        "you can redistribute it and or modify it under the terms of the [gnu general public license] as published by the free software foundation either [version 3 of the license]",
-        "you can redistribute it and or modify it under the terms of the [gnu general public license] as published by the free software [foundation version 3]",
-        "you can redistribute it and or modify it under the terms of the [gnu general public license version 3] as published by the free software foundation",
-    ],
     "mit": [
         "released under [the mit license]",
         "permission is hereby granted free of charge to any person obtaining a copy of [this software and associated documentation files] the software to [deal in the software] without restriction",
     ],
-    "cc-by-nc-4.0": ["licensed under [cc by nc 4 0]"],
+    "mpl-2.0": [
+        "this source code form is subject to the terms of the [mozilla public license v 2 0]",
+        "licensed under the [mozilla public license version 2 0]",
+        "licensed under the [mozilla public license 2 0]",
+    ],
+    "isc": [
+        "released under [the isc license]",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted [provided that the above copyright notice and this permission notice appear in all copies]",
+    ],
     "bsd": ["[redistribution and use in source and binary forms] with or without modification are permitted provided that the following conditions are met"],
+    "bsd-2-clause": [
+        "licensed under the [bsd 2 clause] license",
+        "the following disclaimer in the documentation and or other materials [provided with the distribution this software is provided by]",
+    ],
+    "bsd-3-clause": [
+        "licensed under the [bsd 3 clause] license",
+        "[neither the name of] the copyright holder nor the names of its contributors may be used [to endorse or promote products derived from this software]",
+    ],
+}
+NOTICES |= {label: [form.format(name=name, version=version) for form in GNU_FORMS] for label, (name, version) in GNU.items()}
+NOTICES |= {
+    f"cc-{terms}-{version}.0": [f"licensed under [cc {terms.replace('-', ' ')} {version} 0]", f"licensed under a [creative commons {name} {version} 0]"]
+    for terms, name in CREATIVE_COMMONS.items() for version in (3, 4)
 }
+for _label in NOTICES.keys() - {"bsd"}:
+    NOTICES[_label].append(f"spdx [license identifier {re.sub('[-.]', ' ', _label)}]")
 GRAM = 3
 NEAR = 3  # offsets at most so far apart belong to one place
 COVERED = 0.6

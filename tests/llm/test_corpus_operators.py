@@ -134,15 +134,21 @@ def test_license_labels_tell_licenses_and_versions_apart(spark):
     standard = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
     use = "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal {} the Software without restriction, including"
+    clauses = "and the following disclaimer in the documentation and/or other materials provided with the distribution. "
     expected = {
         "This work is licensed under the GNU General Public License version 3": {"gpl-3.0"},
         "This work is licensed under the GNU General Public License, v3.": {"gpl-3.0"},
-        "This work is licensed under the GNU General Public License version 2": set(),
-        standard.format("", 3): {"gpl-3.0"}, standard.format("", 2): set(), standard.format("Lesser ", 3): set(), standard.format("Affero ", 3): set(),
-        standard.format("", 2) + " Also: " + standard.format("", 3): {"gpl-3.0"},
-        "Licensed under the Apache License, Version 2.0": {"apache-2.0"}, "Licensed under the Apache License, Version 1.1": set(),
+        "This work is licensed under the GNU General Public License version 2": {"gpl-2.0"},
+        standard.format("", 3): {"gpl-3.0"}, standard.format("", 2): {"gpl-2.0"}, standard.format("Lesser ", 3): {"lgpl-3.0"}, standard.format("Lesser ", 2.1): {"lgpl-2.1"}, standard.format("Affero ", 3): {"agpl-3.0"},
+        standard.format("", 2) + " Also: " + standard.format("", 3): {"gpl-2.0", "gpl-3.0"}, standard.format("", 4): set(),
+        "Licensed under the Apache License, Version 2.0": {"apache-2.0"}, "Licensed under the Apache License, Version 1.1": {"apache-1.1"},
         use + "http://www.apache.org/licenses/LICENSE-2.0": {"apache-2.0"}, use + "http://www.mozilla.org/MPL/": set(),
-        "Licensed under CC BY-NC 4.0": {"cc-by-nc-4.0"}, "licensed under CC BY-NC-SA 4.0": set(), "licensed under CC BY-NC 3.0": set(),
+        "Licensed under CC BY-NC 4.0": {"cc-by-nc-4.0"}, "licensed under CC BY-NC-SA 4.0": {"cc-by-nc-sa-4.0"}, "licensed under CC BY-NC 3.0": {"cc-by-nc-3.0"}, "licensed under CC BY-NC 2.0": set(),
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa-4.0"},
+        "subject to the terms of the Mozilla Public License, v. 2.0.": {"mpl-2.0"}, "Licensed under the BSD 3-Clause License": {"bsd-3-clause"}, "released under the ISC License": {"isc"},
+        clauses + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS": {"bsd-2-clause"},
+        clauses + "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software. THIS SOFTWARE IS PROVIDED BY": {"bsd-3-clause"},
+        "SPDX-License-Identifier: LGPL-2.1-or-later": {"lgpl-2.1"}, "SPDX-License-Identifier: MIT": {"mit"},
         mit.format("in"): {"mit"}, mit.format("with"): set(),
     }
     docs = spark.createDataFrame([(i, f"some words {text} and more") for i, text in enumerate(expected)], "doc_id long, text string")
@@ -168,7 +174,7 @@ def test_chat_is_read_back_whole(spark):
 def test_chat_windows_stay_within_the_budget(spark):
     # Made-up turns: 15 tokens each, but for every ninth with 105.
     rows = [(1, i, "system" if i == 0 else ("assistant", "user")[i % 2], "x" * (400 if i % 9 == 8 else 40)) for i in range(200)]
-    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget=260, history=40).orderBy("window").collect()
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget=260, history=40, tokens=F.length("text") / 4 + 5).orderBy("window").collect()
     sizes = [sum(len(part.split("\n")[1]) // 4 + 5 for part in w.formatted.replace(chat.END, "").split(chat.START)[1:]) for w in windows]
     assert max(sizes) <= 260 and len(windows) < sum(sizes) / 100
     assert all(w.formatted.startswith(chat.START + "system") for w in windows)
@@ -176,6 +182,21 @@ def test_chat_windows_stay_within_the_budget(spark):
     assert learnt == sum(role == "assistant" for _, _, role, _ in rows)
 
 
+def test_chat_windows_fit_by_the_tokenizer(spark, data_root):
+    library = pytest.importorskip("tokenizers").Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.BYTE_LEVEL_FILE))
+    turns = spark.read.parquet(os.path.join(data_root, "sf0.01", "conversations.parquet"))
+    alone = {r.conv_id for r in turns.groupBy("conv_id").agg(F.max(chat.turn_tokens(F.coalesce("text", F.lit("")))).alias("n")).where("n > 800").collect()}
+    for r in chat.format_windows(turns).collect():
+        parts = re.split(r"<\|im_start\|>|<\|im_end\|>", r.formatted)
+        assert r.conv_id in alone or sum(len(library.encode(p).ids) for p in parts) + len(parts) - 1 <= chat.BUDGET
+
+
+def test_chat_windows_follow_given_token_counts(spark):
+    turns = spark.createDataFrame([(1, i, "user" if i % 2 else "assistant", "made up", 500) for i in range(20)], "conv_id long, turn long, role string, text string, size long")
+    counts = [r.formatted.count(chat.START) for r in chat.format_windows(turns, tokens=F.col("size")).collect()]
+    assert len(counts) > 4 and max(counts) * 500 <= chat.BUDGET
+
+
 @pytest.mark.parametrize("targets", [[5, 3, 1.5, 0.1], [3333**0.8] + [351**0.8] * 19, [1e7**0.8, 1, 0], [1.0] * 1500])
 def test_mix_plan_stays_within_a_block_of_the_targets(targets):
     blocks, done = [3000 if w == max(targets) else 1 for w in targets], Counter()
