@@ -15,7 +15,7 @@ from bazaar.operators.customers import abandoned_carts
 from bazaar.operators.demand import forecast_product_demand
 from bazaar.operators.merges import merge_carts
 from bazaar.session import work_dir
-from bazaar.sources.requests import form_param, route_requests
+from bazaar.sources.requests import form_param
 from bazaar.sources.snapshot import publish, published_tables
 from bazaar.sources.tables import Shop
 
@@ -174,7 +174,7 @@ def abandoned_carts_job(spark: SparkSession, root: str) -> DataFrame:
 def search_term_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Searches, searchers, matching products and later buyers of every search term."""
     shop, purchases = _purchases(spark, root)
-    searches = (route_requests(shop.requests(), "GET", "/products/search")
+    searches = (shop.requests_to("GET", "/products/search")
                 .select("seq", "user_id", form_param("query", "query").alias("term")))
     return search_term_report(searches, purchases, shop.products, shop.categories)
 

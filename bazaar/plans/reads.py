@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import catalog
-from bazaar.sources.requests import form_param, route_requests
+from bazaar.sources.requests import form_param
 from bazaar.sources.tables import Shop
 
 
@@ -28,13 +28,13 @@ def parse_request_log_job(spark: SparkSession, root: str) -> DataFrame:
 
 def search_products_job(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
-    terms = (route_requests(shop.requests(), "GET", "/products/search")
+    terms = (shop.requests_to("GET", "/products/search")
              .select(form_param("query", "query").alias("term")))
     return catalog.search_products(terms, shop.products, shop.categories, shop.product_images)
 
 
 def _browse_params(shop: Shop) -> DataFrame:
-    return catalog.browse_requests(route_requests(shop.requests(), "GET", "/products/products"))
+    return catalog.browse_requests(shop.requests_to("GET", "/products/products"))
 
 
 def browse_products_job(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +60,7 @@ def product_details_by_slug_job(spark: SparkSession, root: str) -> DataFrame:
 
 def product_details_by_id_job(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
-    ids = (route_requests(shop.requests(), "GET", "/products/id/:a")
+    ids = (shop.requests_to("GET", "/products/id/:a")
            .select(F.col("param_a").alias("product_id")))
     return catalog.product_details_by_id(shop.products, shop.product_images, ids)
 
@@ -79,7 +79,7 @@ def blog_page_job(spark: SparkSession, root: str) -> DataFrame:
 
 def blogs_by_slug_job(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
-    slugs = (route_requests(shop.requests(), "GET", "/blogs/:a")
+    slugs = (shop.requests_to("GET", "/blogs/:a")
              .select(F.coalesce(F.try_url_decode("param_a"), F.col("param_a")).alias("slug")))
     return catalog.blogs_by_slug(shop.blogs, slugs)
 
@@ -90,7 +90,7 @@ def blogs_by_slug_job(spark: SparkSession, root: str) -> DataFrame:
 def user_profiles_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.customers import user_profiles
     shop = Shop(spark, root)
-    callers = route_requests(shop.requests(), "GET", "/api/auth/me").select("user_id")
+    callers = shop.requests_to("GET", "/api/auth/me").select("user_id")
     return user_profiles(shop.shop_users, callers)
 
 
@@ -138,7 +138,7 @@ def order_history_job(spark: SparkSession, root: str) -> DataFrame:
 def order_details_customer_job(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.reports import order_details_customer
     shop = Shop(spark, root)
-    lookups = (route_requests(shop.requests(), "GET", "/store/orders/:a")
+    lookups = (shop.requests_to("GET", "/store/orders/:a")
                .select(F.col("param_a").alias("order_id"), "user_id"))
     return order_details_customer(shop.shop_orders, shop.shop_addresses, shop.order_items,
                                   shop.products, lookups)

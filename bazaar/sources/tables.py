@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.session import apply_settings
@@ -163,9 +164,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-# Parsed request logs per (application, export folder): exports are immutable
-# snapshots, so every job of one application shares one typed copy.
-_PARSED_LOGS: dict[tuple[str, str], DataFrame] = {}
+def tables_version(spark: SparkSession, root: str, *names: str) -> tuple:
+    """Rows, bytes and latest change of the tables' files; differs once an export was replaced."""
+    state = []
+    for name in names:
+        files = read_table(spark, root, name).select("_metadata.file_modification_time", "_metadata.file_size")
+        state.append(tuple(files.agg(F.count("*"), F.sum("file_size"), F.max("file_modification_time")).first()))
+    return tuple(state)
+
+
+# The parsed request log of each (application, export folder) with the version
+# of the table that it was read from; a changed table is parsed anew.
+_PARSED_LOGS: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
 
 
 class Shop:
@@ -194,19 +204,29 @@ class Shop:
         return getattr(self, name)
 
     def requests(self) -> DataFrame:
-        """The request log parsed once per application and export folder
-        (see ``parse_requests``) and checkpointed, so the jobs that read it
-        share one typed copy and their plans stay short."""
+        """The request log parsed once for each state of its files (see
+        ``parse_requests``) and checkpointed, so the jobs that read it share
+        one typed copy and their plans stay short."""
         from bazaar.session import checkpoint_root
         from bazaar.sources.requests import parse_requests
         if "_requests" not in self._cache:
             key = (self.spark.sparkContext.applicationId, self.root.rstrip("/"))
-            if key not in _PARSED_LOGS:
+            version = tables_version(self.spark, self.root, "request_log")
+            if key not in _PARSED_LOGS or _PARSED_LOGS[key][0] != version:
                 checkpoint_root(self.spark)
-                _PARSED_LOGS[key] = parse_requests(self.request_log).checkpoint()
-            self._cache["_requests"] = _PARSED_LOGS[key]
+                _PARSED_LOGS[key] = version, parse_requests(self.request_log).checkpoint()
+            self._cache["_requests"] = _PARSED_LOGS[key][1]
         return self._cache["_requests"]
 
+    def requests_to(self, method: str, route: str) -> DataFrame:
+        """The parsed requests of one route, with method and path filtered at
+        the scan; bodies are only read if the caller uses them."""
+        from bazaar.sources.requests import parse_requests, route_requests
+        fixed = route.split(":")[0]
+        path = F.col("path") == route if fixed == route else F.col("path").startswith(fixed)
+        log = self.request_log.filter((F.col("method") == method) & path)
+        return route_requests(parse_requests(log), method, route)
+
     def once(self, name: str) -> DataFrame:
         """The table with redelivered copies (same key) collapsed to one row."""
         key = self.ONCE_KEYS.get(name, "id")
