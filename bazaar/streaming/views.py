@@ -16,13 +16,16 @@ from bazaar.operators.views import append_view_log, kept_views
 from bazaar.sources.tables import SCHEMAS
 
 LATENESS = "73 hours"  # events may come 72 hours late, and rows at the watermark itself are dropped
+BATCH_BYTES = 256 << 20  # files that one micro-batch takes
 
 
-def view_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
-    """Raw view events as a stream from ``source``, a file or a folder of part files, taken in arrival order."""
+def view_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Raw view events as a stream from ``source``, a file or a folder of part files, taken in arrival order.
+
+    A micro-batch takes files of up to BATCH_BYTES together, as each one reads the product and user tables anew."""
     folder, name = source.rstrip("/").rsplit("/", 1)
     # As a pattern of one name: file streams take a plain path for a folder.
-    return (spark.readStream.schema(SCHEMAS["product_views"]).option("maxFilesPerTrigger", max_files)
+    return (spark.readStream.schema(SCHEMAS["product_views"]).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(f"{folder}/{{{name}}}"))
 
 

@@ -4,10 +4,11 @@ checkpoint part way through the input."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar.operators import restocks as R
-from bazaar.operators.views import daily_product_views, kept_views
+from bazaar.operators.views import append_view_log, daily_product_views, kept_views
 from bazaar.sources.tables import Shop
 from bazaar.streaming import restocks as RS
 from bazaar.streaming import views as VS
@@ -28,6 +29,23 @@ def _split(df, folder, parts):
         part.drop("_pos").coalesce(1).write.mode("append").parquet(folder)
 
 
+@pytest.fixture(autouse=True)
+def one_file_a_batch(request, monkeypatch):
+    """Several micro-batches, however small the files."""
+    if "together" not in request.node.name:
+        monkeypatch.setattr(VS, "BATCH_BYTES", 1)
+
+
+@pytest.mark.parametrize("start", [VS.start_view_ingest, VS.start_hourly_counts])
+def test_small_files_are_taken_together(spark, sf, start):
+    shop = Shop(spark, sf)
+    base = tempfile.mkdtemp(prefix="run-")
+    _split(shop.product_views, f"{base}/incoming", 4)
+    query = start(spark, f"{base}/incoming", shop.products, shop.shop_users, f"{base}/log", f"{base}/ckpt")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 1
+
+
 def test_view_ingest_restarts_without_loss_or_copies(spark, sf):
     shop = Shop(spark, sf)
     base = tempfile.mkdtemp(prefix="run-")
@@ -107,3 +125,11 @@ def test_exports_may_be_a_file_or_a_folder_of_parts(spark, sf):
         name = f"views_{rows}"
         VS.view_stream(spark, source).writeStream.format("memory").queryName(name).trigger(availableNow=True).start().awaitTermination()
         assert spark.table(name).count() == rows
+
+
+def test_view_log_has_few_files_a_date(spark, sf):
+    shop = Shop(spark, sf)
+    log = tempfile.mkdtemp(prefix="run-") + "/log"
+    events = append_view_log(kept_views(shop.product_views, shop.products, shop.shop_users).repartition(8, "id"), log)
+    dates = events.select("view_date").distinct().count()
+    assert spark.read.parquet(log).select("_metadata.file_path").distinct().count() <= dates + 4
