@@ -1,6 +1,9 @@
 """Settings that the package applies to a session it is given."""
 
-from bazaar.session import apply_settings
+from pyspark.sql import functions as F
+
+from bazaar.operators.orders import stock_left_before
+from bazaar.session import apply_settings, stored
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -10,9 +13,22 @@ def test_only_sparks_own_broadcast_limit_is_lowered(spark):
     try:
         spark.conf.unset(LIMIT)
         apply_settings(spark)
-        assert spark.conf.get(LIMIT) == "1m"
+        assert spark.conf.get(LIMIT) == "100k"
         spark.conf.set(LIMIT, "256k")
         apply_settings(spark)
         assert spark.conf.get(LIMIT) == "256k"
     finally:
         spark.conf.set(LIMIT, before)
+
+
+def test_joins_of_orders_send_no_large_table_through_the_driver(spark):
+    before = spark.conf.get(LIMIT)
+    try:
+        spark.conf.unset(LIMIT)
+        apply_settings(spark)
+        lines = stored(spark.range(20_000).select(F.col("id").alias("seq"), F.md5(F.col("id").cast("string")).alias("product_id"), F.lit(2).alias("quantity")))
+        left = stock_left_before(lines, lines, stored(lines.select("product_id", F.lit(5).alias("stock"))))
+        assert {r.left for r in left.collect()} == {5}
+        assert "BroadcastHashJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(LIMIT, before)
