@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.session import stored
+
 EXAMPLES, NEAREST, EVIDENCE, BLOCK = 4000, 80, 5, 128
 FIRST = 3  # blocks that are looked through before others are ruled out, beside those that the votes fill
 TOGETHER = 128  # texts that are compared with the examples at once
@@ -55,10 +57,6 @@ class Vocabulary(dict):
             self[chunk] = found
         return found
 
-    def present(self, text: str | None) -> list[int]:
-        """The known terms of a text, each once."""
-        return list(set().union(*map(self.__getitem__, set((text or "").lower().split()))))
-
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The known terms of a text, ascending, and how often each occurs."""
         chunks = (text or "").lower().split()
@@ -190,27 +188,40 @@ def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([list(t) for t, _ in counted], pa.list_(pa.string())), pa.array([list(n) for _, n in counted], pa.list_(pa.int64()))], ["doc_id", "toxic", "terms", "counts"])
 
 
-def _document_frequencies(texts: DataFrame, terms: list[str]) -> np.ndarray:
-    """In how many of all texts each term occurs."""
+def _counted(texts: DataFrame, terms: list[str]) -> DataFrame:
+    """The numbers of the given terms in each text, ascending, and how often each occurs."""
     held = texts.sparkSession.sparkContext.broadcast(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(held.value)
-        seen = np.zeros(len(held.value), np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                seen[vocabulary.present(text.as_py())] += 1
+            found = [vocabulary.count(x.as_py()) for x in batch.column(1)]
+            ends = pa.array(np.cumsum([0, *(len(at) for at, _ in found)]), pa.int32())
+            columns = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int32())) for x in zip(*found)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(columns or [pa.array([], pa.list_(pa.int32()))] * 2)], ["doc_id", "terms", "counts"])
+
+    return texts.mapInArrow(run, "doc_id long, terms array<int>, counts array<int>")
+
+
+def _document_frequencies(counted: DataFrame, size: int) -> np.ndarray:
+    """In how many of all texts each of ``size`` terms occurs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(size, np.int64)
+        for batch in batches:
+            seen += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
         at = np.nonzero(seen)[0]
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["term", "n"])
 
-    found = texts.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()  # a row per term of the examples
-    frequency = np.ones(len(terms))
+    found = counted.select("terms").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()  # a row per term of the examples
+    frequency = np.ones(size)
     frequency[found["term"].to_numpy()] = found["n"].to_numpy()
     return frequency
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[str], Index] | None:
-    """The terms and the index of at most EXAMPLES rows of labels (doc_id, toxic) with their texts."""
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Index] | None:
+    """The index of at most EXAMPLES rows of labels (doc_id, toxic) with their texts, and its terms in all texts.
+
+    Texts are taken apart once: their counted terms are written and serve frequencies and scores."""
     chosen = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["labelled"]).orderBy(F.xxhash64("labelled"), "labelled").limit(EXAMPLES)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     examples = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).groupBy("doc_id").agg(F.first("toxic").alias("toxic"), F.min("text").alias("text"))
@@ -225,24 +236,25 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[str], Index] | None:
     terms, at = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
     counts = rows["counts"].combine_chunks().flatten().to_numpy()
     ends = np.cumsum(column.value_lengths().to_numpy())[:-1]
-    idf = np.log(1 + texts.count() / _document_frequencies(texts.select("text"), terms))
-    return terms, Index(idf, list(zip(rows["doc_id"].to_pylist(), toxic.tolist(), np.split(at, ends), np.split(counts, ends))))
+    counted = stored(_counted(texts, terms))
+    idf = np.log(1 + counted.count() / _document_frequencies(counted, len(terms)))
+    return counted, Index(idf, list(zip(rows["doc_id"].to_pylist(), toxic.tolist(), np.split(at, ends), np.split(counts, ends))))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, score (0 to 1) and the nearest examples of each whole text."""
     fitted = fit(docs, labels)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
     if fitted is None:
-        return texts.select("doc_id", F.lit(0.0).alias("score"), F.array().cast("array<struct<doc_id:long,toxic:int,similarity:double>>").alias("nearest"))
-    held = docs.sparkSession.sparkContext.broadcast(fitted)
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0.0).alias("score"), F.array().cast("array<struct<doc_id:long,toxic:int,similarity:double>>").alias("nearest"))
+    counted, index = fitted
+    held = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, index = held.value
-        vocabulary = Vocabulary(terms)
         nearest = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
         for batch in batches:
-            scored = index.score([vocabulary.count(x.as_py()) for x in batch.column(1)])
+            ends = np.cumsum(batch.column(1).value_lengths().to_numpy())[:-1]
+            terms, counts = (np.split(column.flatten().to_numpy(), ends) for column in batch.columns[1:])
+            scored = held.value.score(list(zip(terms, counts)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in scored], pa.float64()), pa.array([e for _, e in scored], nearest)], ["doc_id", "score", "nearest"])
 
-    return texts.mapInArrow(run, SCORES)
+    return counted.mapInArrow(run, SCORES)
