@@ -93,13 +93,20 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, exponen
 
     slots = stored(spark.range(1, numPartitions=1).mapInArrow(plan, "of_turn int, of_block long, slot long"))
 
-    place = F.row_number().over(Window.partitionBy("source", part).orderBy("doc_id")) - 1
-    rows = docs.withColumns({"_bucket": part, "_place": place})
+    # The places are found on narrow rows, so that texts only move to meet them and into their final order.
+    until = F.sum("copies").over(Window.partitionBy("source", part).orderBy("doc_id"))
+    rows = docs.groupBy("source", "doc_id").agg(F.count("*").alias("copies")).withColumns({"_bucket": part, "_until": until})
     rows = rows.join(F.broadcast(turns), F.col("source").eqNullSafe(F.col("name")))
     rows = rows.join(counts, F.col("source").eqNullSafe(F.col("of")) & (F.col("_bucket") == F.col("of_bucket")))
+    rows = rows.select("*", F.posexplode(F.sequence(F.col("_until") - F.col("copies"), F.col("_until") - 1)).alias("copy", "_place"))
     rows = rows.withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes") - 1)))
     rows = rows.withColumn("block", F.floor((F.col("before") + F.col("_place") + F.col("pass") * F.col("rows")) / block))
-    return rows.join(slots, (F.col("turn") == F.col("of_turn")) & (F.col("block") == F.col("of_block"))).select(*docs.columns, "pass", "block", "slot")
+    rows = rows.join(slots, (F.col("turn") == F.col("of_turn")) & (F.col("block") == F.col("of_block")))
+    key = F.struct("source", "doc_id").alias("_of")
+    uses = rows.groupBy(key).agg(F.collect_list(F.struct("copy", "pass", "block", "slot")).alias("_uses"))
+    found = docs.select("*", key).join(uses, "_of").withColumn("_copy", F.row_number().over(Window.partitionBy("_of").orderBy("_of")) - 1)
+    own = F.filter("_uses", lambda use: use["copy"] == F.col("_copy"))
+    return found.select(*docs.columns, F.explode(own).alias("_use")).select(*docs.columns, "_use.pass", "_use.block", "_use.slot")
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:

@@ -225,6 +225,18 @@ def test_mix_keeps_every_source_within_a_block(docs, texts):
     assert {r.source for r in only.select("source").distinct().collect()} == {"a"}
 
 
+def test_mix_moves_texts_once(spark, capsys):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "some text") for i in range(20)], "doc_id long, source string, text string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "-1")
+        mixing.mix(docs).explain("formatted")
+    finally:
+        spark.conf.set(limit, before)
+    assert len(re.findall(r"\) Exchange\nInput[^\n]*\btext#", capsys.readouterr().out)) == 1
+
+
 def test_mix_of_a_large_and_a_tiny_source_stays_short(spark):
     docs = spark.range(100).selectExpr("id as doc_id", "if(id = 0, 'tiny', 'large') as source")
     mixed = mixing.mix(docs)
