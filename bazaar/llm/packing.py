@@ -17,6 +17,7 @@ like all others.  An empty table has no sequences.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 import zlib
 from bisect import bisect_right, insort
@@ -39,6 +40,8 @@ from bazaar.llm.vocabularies import merge_ranks
 CONTEXTS = (512, 1024, 2048, 4096)
 SLACK = 16  # tokens of the largest context that may stay empty
 POOL_TOKENS, POOL_DOCUMENTS = 2_000_000, 20_000  # that a task chooses from at a time
+# WORD_SPLIT for lower-case ASCII texts, which needs no Unicode tables and so takes less than half the time.
+ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\x09-\x0D 0-9a-z]+")
 STEP_WINDOWS = 8  # windows of the largest context, or as many tokens in shorter ones, in a step
 PIECES = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long, context int, step_id long"
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.list_(pa.int32())), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("context", pa.int32()), ("step_id", pa.int64())])
@@ -59,7 +62,10 @@ def _encoder(path: str):
     def encode(text: str) -> bytes:
         if odd.search(text):
             return np.array(library.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
-        words = WORD_SPLIT.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        if text.isascii():
+            words = ASCII_SPLIT.findall(text.lower())
+        else:
+            words = WORD_SPLIT.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
         return np.array(merges.encode_ordinary("\0".join([*words, ""])), np.int32).tobytes()
 
     return encode

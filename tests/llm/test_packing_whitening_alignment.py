@@ -24,6 +24,12 @@ def docs(spark, data_root):
     return spark.createDataFrame(ODD + MORE, SCHEMA).unionByName(moved).withColumn("ids", F.lit(1)).repartition(4).persist()
 
 
+def test_ascii_texts_are_split_like_all_others():
+    # Made-up text: every pair of ASCII characters, and contractions.
+    text = "".join(chr(a) + chr(b) for a in range(128) for b in range(128)).lower() + " it's we'll 'd'm'xx 12ab_c"
+    assert packing.ASCII_SPLIT.findall(text) == bpe.WORD_SPLIT.findall(text)
+
+
 def test_packed_pieces_are_whole_documents_with_little_padding(docs):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_LEVEL_FILE))
     given = Counter((r.doc_id, tuple(library.encode(r.text or "", add_special_tokens=False).ids) + (2,)) for r in docs.select("doc_id", "text").collect())
