@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bazaar.operators.restocks import restock_alerts
+from bazaar.session import stored
 from bazaar.sources.snapshot import read_if_written
 
 FEED_SCHEMA = "seq bigint, product_id string, new_stock int, name string"
@@ -30,23 +32,27 @@ STATE_SCHEMA = "last_stock int, last_seq bigint"
 
 def _restocks_of_product(key: tuple, batches: Iterator[pd.DataFrame],
                          state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one product's changes of a micro-batch in seq order."""
-    changes = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+    """Apply one product's changes of a micro-batch in seq order.
+
+    Most products have one or two changes, so plain rows are far faster than frames."""
+    changes = sorted((row for part in batches for row in zip(*(part[c] for c in ("seq", "new_stock", "name", "start_stock")))),
+                     key=itemgetter(0))
+    stock = None
     if state.exists:
-        last_stock, last_seq = state.get
-        changes = changes[changes["seq"] > last_seq]
-    else:
-        last_stock = None
-    if changes.empty:
-        yield pd.DataFrame(columns=["seq", "product_id", "old_stock", "new_stock", "name"])
+        stock, last_seq = state.get
+        changes = [row for row in changes if row[0] > last_seq]
+    if not changes:
         return
-    start = last_stock if last_stock is not None else changes["start_stock"].iloc[0]
-    old = changes["new_stock"].shift(1)
-    old.iloc[0] = start
-    changes = changes.assign(old_stock=old.astype("int64"))
-    state.update((int(changes["new_stock"].iloc[-1]), int(changes["seq"].iloc[-1])))
-    hits = changes[(changes["old_stock"] == 0) & (changes["new_stock"] > 0)]
-    yield hits[["seq", "product_id", "old_stock", "new_stock", "name"]]
+    if stock is None:
+        stock = changes[0][3]
+    hits = []
+    for seq, new_stock, name, _ in changes:
+        if stock == 0 and new_stock > 0:
+            hits.append((seq, key[0], stock, new_stock, name))
+        stock = new_stock
+    state.update((int(stock), int(changes[-1][0])))
+    if hits:
+        yield pd.DataFrame(hits, columns=["seq", "product_id", "old_stock", "new_stock", "name"])
 
 
 def restock_stream(feed: DataFrame, products: DataFrame) -> DataFrame:
@@ -104,7 +110,7 @@ def read_outbox(spark: SparkSession, out_dir: str) -> DataFrame:
 def write_feed(changes: DataFrame, feed_dir: str, chunks: int = 4) -> None:
     """Write a stock-change feed in seq order as ``chunks`` files, one after
     the other, so a file stream takes them in seq order."""
-    ordered = changes.select("seq", "product_id", "new_stock", "name")
+    ordered = stored(changes.select("seq", "product_id", "new_stock", "name"))
     bounds = ordered.approxQuantile("seq", [i / chunks for i in range(1, chunks)], 0.0)
     edges = [None] + sorted(set(bounds)) + [None]
     for lo, hi in zip(edges, edges[1:]):

@@ -133,3 +133,17 @@ def test_view_log_has_few_files_a_date(spark, sf):
     events = append_view_log(kept_views(shop.product_views, shop.products, shop.shop_users).repartition(8, "id"), log)
     dates = events.select("view_date").distinct().count()
     assert spark.read.parquet(log).select("_metadata.file_path").distinct().count() <= dates + 4
+
+
+def test_feed_is_computed_once(spark, tmp_path):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            rows.add(len(part))
+            yield part
+
+    changes = spark.range(20).selectExpr("id as seq", "'p' as product_id", "1 as new_stock", "'tea' as name")
+    RS.write_feed(changes.mapInPandas(counted, RS.FEED_SCHEMA), str(tmp_path / "feed"))
+    assert rows.value == 20
+    assert sorted(r.seq for r in spark.read.parquet(str(tmp_path / "feed")).collect()) == list(range(20))
